@@ -415,6 +415,11 @@ def extracted_awards(pages: DataFrame, lines: DataFrame | None = None) -> DataFr
     parts = [rental_rows(pages), positional_award_rows(pages), listing, inline_award_rows(pages)]
     if lines is not None:
         parts.append(supply_award_rows(lines))
+    # Each extractor orders its rows by its own struct; an array of longs compares the
+    # same way and lets the parts share one column type.
+    parts = [p.withColumn("_ord", F.array(*[F.col("_ord")[f].cast("long")
+                                            for f in p.schema["_ord"].dataType.fieldNames()]))
+             for p in parts]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -427,7 +432,7 @@ def merge_awards_by_url(spark: SparkSession, root: str, batch_ts=None) -> DataFr
     if batch_ts is None:
         batch_ts = batch_time(pages, "fetched_at")
     store = tables.awards(spark, root)
-    batch = extracted_awards(pages).withColumn("_ord", F.struct(F.col("source"), F.col("_ord").cast("string")))
+    batch = extracted_awards(pages).withColumn("_ord", F.struct(F.col("source"), F.col("_ord")))
     update = {"contract_value": F.col("b.contract_value"), "award_date": F.col("b.award_date"),
               "contractor_name": F.col("b.contractor_name")}
     insert = {c: F.col(f"b.{c}") for c in AWARD_COLUMNS if c not in ("id", "first_seen")}

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, StringType
 
 from costlake.session import ship_package
 from costlake.sources import tables
@@ -60,13 +61,13 @@ def extract_html_rows(spark: SparkSession, root: str, sep: str = " ") -> DataFra
     return rows.select("page_id", "table_idx", "row_idx", "cells", "href")
 
 
-@pandas_udf("array<string>")
+@pandas_udf(ArrayType(StringType()))
 def _script_objects(body: pd.Series) -> pd.Series:
     from costlake.sources.html_rows import script_objects
     return body.map(lambda b: script_objects(b))
 
 
-@pandas_udf("array<string>")
+@pandas_udf(ArrayType(StringType()))
 def _inline_award_objects(body: pd.Series) -> pd.Series:
     from costlake.sources.html_rows import script_objects
     return body.map(lambda b: script_objects(b, "contractsAwardedJSON"))
@@ -108,7 +109,7 @@ def skipped_objects(recs: DataFrame) -> DataFrame:
     return recs.groupBy("page_id").agg(F.count_if(F.col("record").isNull()).alias("skipped"))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def resolve_url(base: pd.Series, ref: pd.Series) -> pd.Series:
     """``ref`` resolved against ``base`` as a URL reference (NULL ref stays NULL)."""
     from urllib.parse import urljoin
