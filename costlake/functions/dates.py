@@ -170,7 +170,7 @@ def calendar_columns(d: Column) -> dict[str, Column]:
         "year": year.cast("int"),
         "period": F.date_format(d, "yyyy-MM"),
         "quarter": quarter,
-        "label": F.concat_ws(" ", year.cast("string"), quarter),
+        "label": F.when(d.isNotNull(), F.concat_ws(" ", year.cast("string"), quarter)),
     }
 
 

@@ -293,3 +293,84 @@ def approx_award_value_quantiles(spark: SparkSession, root: str, accuracy: int =
     out = df.groupBy("source").agg(F.count(F.lit(1)).alias("priced"), q.alias("q"))
     return out.select("source", "priced", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                       F.col("q")[2].alias("p99"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names). Each one
+# states the same result as the job of the same stem and is compared with it in
+# the test suite.
+# ---------------------------------------------------------------------------
+
+# Whitespace trim that also removes no-break and ideographic spaces, like ``utrim``.
+_TRIM_SQL = "regexp_replace({c}, '^[\\s\\x{{00A0}}\\x{{3000}}]+|[\\s\\x{{00A0}}\\x{{3000}}]+$', '', 'g')"
+# Comparison key of a company name: A-Z0-9 only, trailing legal suffixes removed.
+_KEY_SQL = ("regexp_replace(regexp_replace(upper({c}), '[^A-Z0-9]', '', 'g'), "
+            "'(LIMITED|LTD|COMPANY|CORPORATION|CORP|INCORPORATED|INC|CO|BERHAD|PTE|SDNBHD)+$', '')")
+
+NAMED_AWARDS_SQL = f"""
+SELECT id, contractor_name FROM award_store
+WHERE contractor_name IS NOT NULL AND {_TRIM_SQL.format(c='contractor_name')} NOT IN ('', '-')
+"""
+
+PRICED_AWARDS_SQL = f"""
+SELECT id, contractor_name, award_date, contract_value FROM award_store
+WHERE award_date IS NOT NULL AND {_TRIM_SQL.format(c='award_date')} NOT IN ('', '-')
+  AND contract_value IS NOT NULL AND contractor_name IS NOT NULL
+  AND NOT contains(contractor_name, '/')
+"""
+
+LINKABLE_AWARDS_SQL = f"""
+SELECT id, contractor_name FROM award_store
+WHERE contractor_brn IS NULL AND contractor_name IS NOT NULL
+  AND {_TRIM_SQL.format(c='contractor_name')} <> ''
+  AND NOT regexp_matches({_TRIM_SQL.format(c='contractor_name')}, '^[0-9][0-9,]*\\s*[/,]')
+  AND (NOT contains(contractor_name, '/')
+       OR regexp_matches(lower(contractor_name),
+                         'limited|ltd|company|corp|corporation|co\\.|construction|engineering|building'))
+"""
+
+REPEATED_AWARD_KEYS_SQL = """
+SELECT source, tender_ref, contractor_name, award_date, count(*) AS rows,
+       list(id ORDER BY id) AS ids,
+       count(DISTINCT contract_value) + max(CASE WHEN contract_value IS NULL THEN 1 ELSE 0 END) AS values,
+       min(first_seen) AS first_seen_min, max(first_seen) AS first_seen_max
+FROM award_store
+GROUP BY source, tender_ref, contractor_name, award_date
+HAVING count(*) > 1
+"""
+
+SUSPENDED_AWARDS_SQL = f"""
+WITH s AS (
+  SELECT {_KEY_SQL.format(c='name_en')} AS key, list(DISTINCT category ORDER BY category) AS categories
+  FROM contractor_store WHERE status = 'suspended' AND {_KEY_SQL.format(c='name_en')} <> ''
+  GROUP BY 1)
+SELECT a.id, s.key, s.categories FROM award_store a JOIN s ON {_KEY_SQL.format(c='a.contractor_name')} = s.key
+"""
+
+CATEGORY_AWARDS_SQL = f"""
+WITH listed AS (
+  SELECT DISTINCT category, {_KEY_SQL.format(c='name_en')} AS key FROM contractor_store
+  WHERE {_KEY_SQL.format(c='name_en')} <> ''),
+aw AS (
+  SELECT {_KEY_SQL.format(c='contractor_name')} AS key, contract_value FROM (
+    SELECT DISTINCT tender_ref, award_date, contractor_name, contractor_brn, contract_value,
+           contract_value_currency, source, source_url FROM award_store)),
+per_key AS (SELECT key, count(*) AS n, sum(contract_value) AS v FROM aw GROUP BY key)
+SELECT l.category, count(*) AS listed, count(p.key) AS with_awards,
+       coalesce(sum(p.n), 0) AS awards, sum(p.v) AS total_value
+FROM listed l LEFT JOIN per_key p ON l.key = p.key
+GROUP BY l.category
+"""
+
+NAME_KEYS_SQL = f"""
+SELECT name, {_KEY_SQL.format(c='name')} AS key FROM (
+  SELECT contractor_name AS name FROM award_store WHERE contractor_name IS NOT NULL
+  UNION SELECT name_en FROM contractor_store WHERE name_en IS NOT NULL)
+"""
+
+DISTINCT_ENTITIES_SQL = """
+SELECT 'name' AS kind, name_en AS value, min(id) AS first_id FROM contractor_store
+WHERE name_en IS NOT NULL GROUP BY name_en
+UNION ALL
+SELECT 'brn', contractor_brn, min(id) FROM award_store WHERE contractor_brn IS NOT NULL GROUP BY contractor_brn
+"""
