@@ -23,6 +23,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """``nodes(node)``, ``edges(src, dst)`` -> ``(node, component)``; isolated nodes
     are their own component. Edges are taken as undirected."""
     work_dir(nodes.sparkSession)
+    edges = edges.select("src", "dst").checkpoint(eager=True)  # read twice below
     und = (edges.select("src", "dst")
            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
            .where(F.col("src") != F.col("dst")).distinct())
