@@ -208,9 +208,8 @@ def _period_shape(t: Column) -> Column:
     return F.regexp_replace(x, "q", "Q")
 
 
-def _period_from_clean(t: Column) -> tuple[Column, Column]:
-    shape = _period_shape(t)
-    tok = _tokens(t)
+def _period_forms(shape: Column, tok: Column) -> dict[str, Column]:
+    """The candidate parts of each period form, from the shape and tokens."""
     a0, a1, a2 = F.get(tok, 0), F.get(tok, 1), F.get(tok, 2)
     qf = (F.when(shape.rlike(r"^9{4}-?Q9$"), F.array(a0, a2))
           .when(shape.rlike(r"^9{4}-9Q$"), F.array(a0, a1))
@@ -218,21 +217,30 @@ def _period_from_clean(t: Column) -> tuple[Column, Column]:
     mf = (F.when(shape.rlike(r"^9{4}[-/]9{1,2}$"), F.array(a0, a1))
           .when(shape.rlike(r"^9{1,2}/9{4}$"), F.array(a1, a0)))
     named = shape.rlike(r"^A[-/]?9{4}$")
+    return {"qf": qf, "mf": mf, "named": named, "annual": shape.rlike(r"^9{4}-?$"), "a0": a0, "a1": a1}
+
+
+def _period_from_forms(qf: Column, mf: Column, named: Column, annual: Column,
+                       a0: Column, a1: Column) -> tuple[Column, Column]:
     qn = _int(F.get(qf, 1))
     mn = F.when(named, month_number(a0)).otherwise(_int(F.get(mf, 1)))
     my = F.when(named, a1).otherwise(F.get(mf, 0))
     is_q = qf.isNotNull()
     is_m = mf.isNotNull() | named
-    is_a = shape.rlike(r"^9{4}-?$")
     period = (F.when(is_q, F.when((qn >= 1) & (qn <= 4), F.concat(F.get(qf, 0), F.lit("-Q"),
                                                                    qn.cast("string"))))
               .when(is_m, F.when((mn >= 1) & (mn <= 12), F.format_string("%s-%02d", my, mn)))
-              .when(is_a, a0))
+              .when(annual, a0))
     kind = (F.when(is_q, F.lit("quarterly")).when(is_m, F.lit("monthly"))
-            .when(is_a, F.lit("annual")))
+            .when(annual, F.lit("annual")))
     return period, kind
 
 
+def _period_from_clean(t: Column) -> tuple[Column, Column]:
+    f = _period_forms(_period_shape(t), _tokens(t))
+    return _period_from_forms(f["qf"], f["mf"], f["named"], f["annual"], f["a0"], f["a1"])
+
+
 def parse_period(c: Column | str) -> tuple[Column, Column]:
     """(period, period_type) of a statistics period cell, NULLs when it is none.
 
@@ -247,12 +255,23 @@ def parse_period(c: Column | str) -> tuple[Column, Column]:
 
 def with_period(df: DataFrame, src: Column | str, out: str = "period",
                 out_type: str = "period_type") -> DataFrame:
-    """Add ``out`` and ``out_type`` parsed from the period cell ``src`` (staged)."""
+    """Add ``out`` and ``out_type`` parsed from the period cell ``src``.
+
+    Staged: text, then shape and tokens, then the form parts, then the period, each
+    in its own projection, so every regular expression runs once per row and the
+    generated code of each stage stays small.
+    """
     df = df.withColumn("__per_text", _period_text(src))
-    period, kind = _period_from_clean(F.col("__per_text"))
+    df = (df.withColumn("__per_shape", _period_shape(F.col("__per_text")))
+          .withColumn("__per_tok", _tokens(F.col("__per_text"))))
+    forms = _period_forms(F.col("__per_shape"), F.col("__per_tok"))
+    staged = [f"__per_{k}" for k in forms]
+    for k, expr in forms.items():
+        df = df.withColumn(f"__per_{k}", expr)
+    period, kind = _period_from_forms(*[F.col(c) for c in staged])
     df = df.withColumn(out, period).withColumn("__per_kind", kind)
     return (df.withColumn(out_type, F.when(F.col(out).isNotNull(), F.col("__per_kind")))
-            .drop("__per_text", "__per_kind"))
+            .drop("__per_text", "__per_shape", "__per_tok", "__per_kind", *staged))
 
 
 def title_period(c: Column | str) -> Column:

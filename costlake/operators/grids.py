@@ -33,6 +33,13 @@ def _numeric(x: Column) -> Column:
     return _filled(x) & F.regexp_replace(_trim(x), r"(?U)[,\s]", "").rlike(DECIMAL_RE)
 
 
+def _number_of_trimmed(t: Column) -> Column:
+    """``_number`` of text that is already trimmed."""
+    digits = F.regexp_replace(t, r"(?U)[,\s]", "")
+    ok = t.isNotNull() & (t != "") & ~t.isin(MISSING_TOKENS) & digits.rlike(DECIMAL_RE)
+    return F.when(ok, digits.cast("double"))
+
+
 def _number(x: Column) -> Column:
     return F.when(_numeric(x), F.regexp_replace(_trim(x), r"(?U)[,\s]", "").cast("double"))
 
@@ -130,7 +137,11 @@ def melt_tables(grid: DataFrame, header: DataFrame, columns: DataFrame) -> DataF
     rows = keep_rows(rows, F.col("period").isNotNull())
     cells = rows.select("file_id", "path", "row_idx", "period", "period_type",
                         F.posexplode("cells").alias("col_idx", "v"))
-    cells = cells.withColumn("value", _number(F.col("v"))).where(F.col("value").isNotNull())
+    # Trim once, parse once, and drop non-numbers without pushing the parse into a
+    # predicate (keeps the generated code of this stage small).
+    cells = cells.withColumn("__t", _trim(F.col("v")))
+    cells = cells.withColumn("value", _number_of_trimmed(F.col("__t")))
+    cells = keep_rows(cells, F.col("value").isNotNull()).drop("__t", "v")
     out = cells.join(value_cols, ["file_id", "col_idx"])
     return out.select(
         "file_id", "row_idx", F.col("col_idx").cast("int").alias("col_idx"), "period", "period_type",
