@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
-from costlake.session import ship_package
+from costlake.session import ship_package, work_dir
 from costlake.sources import tables
 
 ROW_SCHEMA = ("page_id bigint, url string, source string, fetched_at timestamp_ntz, "
@@ -50,6 +50,10 @@ def html_rows(pages: DataFrame, sep: str = " ", keep_empty: bool = True) -> Data
     cand = pages.where(F.col("body").rlike("(?i)<tr")).select(
         "page_id", "url", "source", F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), "body")
     rows = cand.mapInPandas(_rows_fn(sep), ROW_SCHEMA)
+    # Parsed rows feed several branches downstream (header maps, keyed and loose
+    # inserts); materialize them once so the Python parse runs once per page.
+    work_dir(pages.sparkSession)
+    rows = rows.checkpoint(eager=True)
     if not keep_empty:
         rows = rows.where(F.exists("cells", lambda c: c != ""))
     return rows
