@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
-from costlake.session import ship_package, work_dir
+from costlake.session import ship_package, snapshot_path, work_dir
 from costlake.sources import tables
 
 ROW_SCHEMA = ("page_id bigint, url string, source string, fetched_at timestamp_ntz, "
@@ -104,9 +104,13 @@ def inline_award_records(pages: DataFrame) -> DataFrame:
 
 
 def extract_script_records(spark: SparkSession, root: str) -> DataFrame:
-    """Record maps of the contractor-script arrays; unreadable objects are counted per page."""
-    recs = script_records(web_pages(spark, root, ["devb"]))
-    return recs.where(F.col("record").isNotNull()).select("page_id", "pos", "record")
+    """Record maps of the contractor-script arrays; unreadable objects are counted per
+    page and the counts written as a report snapshot."""
+    work_dir(spark)
+    recs = script_records(web_pages(spark, root, ["devb"])).checkpoint(eager=True)
+    skipped_objects(recs).write.parquet(snapshot_path(spark, "reports/script_objects_skipped"))
+    return recs.where(F.col("record").isNotNull()).select("page_id", F.col("pos").cast("int").alias("pos"),
+                                                         "record")
 
 
 def skipped_objects(recs: DataFrame) -> DataFrame:
