@@ -99,21 +99,37 @@ def _ymd(tok: Column, f: Column) -> tuple[Column, Column, Column]:
     return y, m, d
 
 
+# Whole-string date forms read with Spark's own (case-insensitive) date patterns.
+# 'd Mon yyyy' with the space before the year optional, and full month names too:
+_DAY_MONTH_YEAR = ["d MMM yyyy", "d MMMyyyy", "d MMMM yyyy", "d MMMMyyyy"]
+# Day-first 'dd/mm/yyyy' and ISO 'yyyy-mm-dd':
+_NUMERIC_FORMS = ["d/M/yyyy", "yyyy-M-d"]
+# 'Mon yyyy' / 'Month yyyy', day 1:
+_MONTH_YEAR = ["MMM yyyy", "MMMyyyy", "MMMM yyyy", "MMMMyyyy"]
+_TWO_DIGIT_YEAR = r"^([0-9]{1,2})-([A-Za-z]+)-([0-9]{2})$"
+
+
 def _parse_clean(t: Column) -> Column:
-    """Date from already cleaned text ``t``."""
-    y, m, d = _ymd(_tokens(t), _form(_shape(t)))
-    return make_date(y, m, d)
+    """Date from already cleaned text ``t``; NULL for any other shape or an impossible date.
+
+    'd-Mon-yy' takes its century explicitly (yy under 70 is 20yy, else 19yy), since
+    the 'yy' pattern would read every year as 20yy. Each form is one native parse,
+    so the expression stays small even when a filter inlines it.
+    """
+    yy = F.regexp_extract(t, _TWO_DIGIT_YEAR, 3)
+    year = F.when(yy.cast("int") < 70, yy.cast("int") + 2000).otherwise(yy.cast("int") + 1900)
+    two_digit = F.when(t.rlike(_TWO_DIGIT_YEAR), F.concat_ws(
+        "-", F.regexp_extract(t, _TWO_DIGIT_YEAR, 1), F.regexp_extract(t, _TWO_DIGIT_YEAR, 2),
+        year.cast("string")))
+    forms = ([F.try_to_date(t, p) for p in _DAY_MONTH_YEAR]
+             + [F.try_to_date(two_digit, p) for p in ("d-MMM-yyyy", "d-MMMM-yyyy")]
+             + [F.try_to_date(t, p) for p in _NUMERIC_FORMS + _MONTH_YEAR])
+    return F.coalesce(*forms)
 
 
 def _staged_date(df: DataFrame, text_col: str, out: str) -> DataFrame:
     """Parse cleaned text in ``text_col`` into date column ``out``."""
-    t = F.col(text_col)
-    f, k = f"{text_col}_form", f"{text_col}_tok"
-    df = df.withColumn(f, _form(_shape(t))).withColumn(k, _tokens(t))
-    y, m, d = _ymd(F.col(k), F.col(f))
-    df = df.withColumn(f + "_y", y).withColumn(f + "_m", m).withColumn(f + "_d", d)
-    df = df.withColumn(out, make_date(F.col(f + "_y"), F.col(f + "_m"), F.col(f + "_d")))
-    return df.drop(f, k, f + "_y", f + "_m", f + "_d")
+    return df.withColumn(out, _parse_clean(F.col(text_col)))
 
 
 def _date_text(c: Column | str, lenient: bool) -> Column:
