@@ -134,9 +134,12 @@ def melt_tables(grid: DataFrame, header: DataFrame, columns: DataFrame) -> DataF
             .where(F.col("row_idx") >= F.col("data_start")))
     rows = dates.with_period(rows.select("file_id", "path", "row_idx", "cells", "period_col"),
                              F.get("cells", F.col("period_col")))
-    rows = keep_rows(rows, F.col("period").isNotNull())
+    # Rows without a period are dropped by exploding no cells for them: a separate
+    # filter would be pushed below the period parse and inline it into one oversized
+    # predicate.
     cells = rows.select("file_id", "path", "row_idx", "period", "period_type",
-                        F.posexplode("cells").alias("col_idx", "v"))
+                        F.posexplode(F.when(F.col("period").isNotNull(), F.col("cells")))
+                        .alias("col_idx", "v"))
     # Trim once, parse once, and drop non-numbers without pushing the parse into a
     # predicate (keeps the generated code of this stage small).
     cells = cells.withColumn("__t", _trim(F.col("v")))
