@@ -99,32 +99,45 @@ def _ymd(tok: Column, f: Column) -> tuple[Column, Column, Column]:
     return y, m, d
 
 
-# Whole-string date forms read with Spark's own (case-insensitive) date patterns.
-# 'd Mon yyyy' with the space before the year optional, and full month names too:
-_DAY_MONTH_YEAR = ["d MMM yyyy", "d MMMyyyy", "d MMMM yyyy", "d MMMMyyyy"]
-# Day-first 'dd/mm/yyyy' and ISO 'yyyy-mm-dd':
-_NUMERIC_FORMS = ["d/M/yyyy", "yyyy-M-d"]
-# 'Mon yyyy' / 'Month yyyy', day 1:
-_MONTH_YEAR = ["MMM yyyy", "MMMyyyy", "MMMM yyyy", "MMMMyyyy"]
-_TWO_DIGIT_YEAR = r"^([0-9]{1,2})-([A-Za-z]+)-([0-9]{2})$"
+# Whole-string date forms, each read with Spark's own (case-insensitive) date
+# pattern. A shape test picks the one pattern to try, so no row pays for failed
+# parses of the other forms.
+_DAY_MONTH_YEAR = r"^[0-9]{1,2} [A-Za-z]+ ?[0-9]{4}$"      # 14 Aug2026, 14 August 2026
+_TWO_DIGIT_YEAR = r"^([0-9]{1,2})-([A-Za-z]+)-([0-9]{2})$"  # 7-Mar-25 (yy < 70 is 20yy)
+_DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"            # 28/08/2026
+_ISO = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"                  # 2026-08-28
+_MONTH_YEAR = r"^[A-Za-z]+ ?[0-9]{4}$"                      # Aug 2026, August2026 (day 1)
+_SHORT_MONTH = r"(^|[0-9] )[A-Za-z]{3}( ?[0-9]{4}|-[0-9]{2})$"
+_SPACE_BEFORE_YEAR = r"[A-Za-z] [0-9]{4}$"
+
+
+def _named_month(t: Column, day: bool) -> Column:
+    """Parse 'd Mon yyyy'-like (``day``) or 'Mon yyyy'-like text with the one fitting pattern."""
+    lead = "d " if day else ""
+    short, spaced = t.rlike(_SHORT_MONTH), t.rlike(_SPACE_BEFORE_YEAR)
+    return (F.when(short & spaced, F.try_to_date(t, lead + "MMM yyyy"))
+            .when(short, F.try_to_date(t, lead + "MMMyyyy"))
+            .when(spaced, F.try_to_date(t, lead + "MMMM yyyy"))
+            .otherwise(F.try_to_date(t, lead + "MMMMyyyy")))
 
 
 def _parse_clean(t: Column) -> Column:
     """Date from already cleaned text ``t``; NULL for any other shape or an impossible date.
 
-    'd-Mon-yy' takes its century explicitly (yy under 70 is 20yy, else 19yy), since
-    the 'yy' pattern would read every year as 20yy. Each form is one native parse,
-    so the expression stays small even when a filter inlines it.
+    'd-Mon-yy' takes its century explicitly, since the 'yy' pattern would read every
+    year as 20yy.
     """
-    yy = F.regexp_extract(t, _TWO_DIGIT_YEAR, 3)
-    year = F.when(yy.cast("int") < 70, yy.cast("int") + 2000).otherwise(yy.cast("int") + 1900)
-    two_digit = F.when(t.rlike(_TWO_DIGIT_YEAR), F.concat_ws(
-        "-", F.regexp_extract(t, _TWO_DIGIT_YEAR, 1), F.regexp_extract(t, _TWO_DIGIT_YEAR, 2),
-        year.cast("string")))
-    forms = ([F.try_to_date(t, p) for p in _DAY_MONTH_YEAR]
-             + [F.try_to_date(two_digit, p) for p in ("d-MMM-yyyy", "d-MMMM-yyyy")]
-             + [F.try_to_date(t, p) for p in _NUMERIC_FORMS + _MONTH_YEAR])
-    return F.coalesce(*forms)
+    yy = F.regexp_extract(t, _TWO_DIGIT_YEAR, 3).cast("int")
+    year = F.when(yy < 70, yy + 2000).otherwise(yy + 1900)
+    two_digit = F.concat_ws("-", F.regexp_extract(t, _TWO_DIGIT_YEAR, 1),
+                            F.regexp_extract(t, _TWO_DIGIT_YEAR, 2), year.cast("string"))
+    month_len = F.length(F.regexp_extract(t, _TWO_DIGIT_YEAR, 2))
+    return (F.when(t.rlike(_DAY_MONTH_YEAR), _named_month(t, day=True))
+            .when(t.rlike(_TWO_DIGIT_YEAR), F.when(month_len == 3, F.try_to_date(two_digit, "d-MMM-yyyy"))
+                  .otherwise(F.try_to_date(two_digit, "d-MMMM-yyyy")))
+            .when(t.rlike(_DAY_FIRST), F.try_to_date(t, "d/M/yyyy"))
+            .when(t.rlike(_ISO), F.try_to_date(t, "yyyy-M-d"))
+            .when(t.rlike(_MONTH_YEAR), _named_month(t, day=False)))
 
 
 def _staged_date(df: DataFrame, text_col: str, out: str) -> DataFrame:

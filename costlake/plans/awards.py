@@ -38,7 +38,7 @@ def standardize_money(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_calendar_keys(df: DataFrame, date_col: str = "award_date") -> DataFrame:
-    return keep_rows(dates.with_calendar(df, date_col), F.col("year").isNotNull())
+    return dates.with_calendar(df, date_col).where(F.col("year").isNotNull())
 
 
 def derive_calendar_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +88,7 @@ def ledger_awards(df: DataFrame) -> DataFrame:
     has_value = F.col("contract_value").isNotNull() & ~F.isnan("contract_value")
     named = df.where(F.col("contractor_name").isNotNull() & (name != "") & ~name.endswith("/"))
     dated = dates.with_date(named, "award_date", "__ledger_date")
-    return keep_rows(dated, F.col("__ledger_date").isNotNull() | has_value).drop("__ledger_date")
+    return dated.where(F.col("__ledger_date").isNotNull() | has_value).drop("__ledger_date")
 
 
 def filter_ledger_awards(spark: SparkSession, root: str) -> DataFrame:
