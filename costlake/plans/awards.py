@@ -296,9 +296,9 @@ def approx_award_value_quantiles(spark: SparkSession, root: str, accuracy: int =
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names). Each one
-# states the same result as the job of the same stem and is compared with it in
-# the test suite.
+# The same results stated in SQL (DuckDB, tables registered as views under their
+# names). Each statement describes the job of the same stem and is compared with
+# it in the test suite.
 # ---------------------------------------------------------------------------
 
 # Whitespace trim that also removes no-break and ideographic spaces, like ``utrim``.

@@ -1,4 +1,5 @@
-"""Column functions on small hand-made rows, including odd ones."""
+"""Column functions on small hand-made rows, including odd ones (company names,
+dates and amounts below are made up for the tests)."""
 
 from __future__ import annotations
 
