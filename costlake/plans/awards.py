@@ -83,12 +83,15 @@ def filter_named_awards(spark: SparkSession, root: str) -> DataFrame:
     return named_awards(tables.awards(spark, root, ["id", "contractor_name"]))
 
 
-def ledger_awards(df: DataFrame) -> DataFrame:
+def ledger_awards(df: DataFrame, date_out: str | None = None) -> DataFrame:
+    """Awards fit for the ledger; ``date_out`` keeps the parsed award date under that
+    name (so the ledger does not parse it a second time)."""
     name = text.utrim("contractor_name")
     has_value = F.col("contract_value").isNotNull() & ~F.isnan("contract_value")
     named = df.where(F.col("contractor_name").isNotNull() & (name != "") & ~name.endswith("/"))
     dated = dates.with_date(named, "award_date", "__ledger_date")
-    return dated.where(F.col("__ledger_date").isNotNull() | has_value).drop("__ledger_date")
+    kept = dated.where(F.col("__ledger_date").isNotNull() | has_value)
+    return kept.withColumnRenamed("__ledger_date", date_out) if date_out else kept.drop("__ledger_date")
 
 
 def filter_ledger_awards(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ def ledger(awards: DataFrame, tenders: DataFrame) -> DataFrame:
     """Union the clean awards and all tenders into ledger rows with a total order."""
     null_s = F.lit(None).cast("string")
     null_d = F.lit(None).cast("date")
-    a = dates.with_date(ledger_awards(conform_awards(awards)), "award_date", "award_day").select(
+    a = ledger_awards(conform_awards(awards), date_out="award_day").select(
         F.col("id"),
         F.lit("award").alias("record_type"), "source", "tender_ref",
         null_s.alias("title"), "contractor_name", "contractor_brn", "contract_value",
