@@ -33,6 +33,17 @@ def stored_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return out
 
 
+# The export report stated in SQL (DuckDB, tables registered as views): every stored
+# table's row count and column count, which the files written must reproduce.
+EXPORT_REPORT_SQL = """
+SELECT 'contractor_store' AS table_name, count(*) AS rows,
+       (SELECT count(*) FROM (DESCRIBE contractor_store))::INTEGER AS columns FROM contractor_store
+UNION ALL SELECT 'tender_store', count(*), (SELECT count(*) FROM (DESCRIBE tender_store))::INTEGER FROM tender_store
+UNION ALL SELECT 'award_store', count(*), (SELECT count(*) FROM (DESCRIBE award_store))::INTEGER FROM award_store
+UNION ALL SELECT 'company_store', count(*), (SELECT count(*) FROM (DESCRIBE company_store))::INTEGER FROM company_store
+"""
+
+
 def export_tables(spark: SparkSession, root: str) -> DataFrame:
     """Every stored table as CSV (header, fixed column order, blanks for nulls)."""
     stored = {n: tables.read_table(spark, root, n) for n in STORED}
