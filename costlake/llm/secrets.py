@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -169,9 +169,12 @@ def secrets_report(spark: SparkSession, root: str) -> DataFrame:
     """For every document: how many secrets of each plain kind it holds, and all spans."""
     found = scan_secrets(read_table(spark, root, "documents").select("doc_id", "text"), keep=["doc_id"])
     spans, plain = F.col("found.spans"), KINDS[:3]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     joined = lambda s: F.concat_ws(",", F.transform(s, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])))
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in plain]
-    return found.select("kept.doc_id", *counts,
+    return found.select("kept.doc_id", *map(count, plain),
                         F.sha2(joined(F.filter(spans, lambda s: s["kind"].isin(*plain))), 256).alias("base_sha256"),
                         joined(spans).alias("spans"))
 
