@@ -32,7 +32,7 @@ SHARED = 0.5
 #: is a share of the documents that does not grow with the corpus.
 COUNTERS = 1 << 20
 #: Shingles in fewer than this share of the documents all count as equally rare.
-RARE = 0.01
+RARE = 0.1
 
 _SAMPLES = 1 << 16
 _uniform = (np.arange(_SAMPLES) + 0.5) / _SAMPLES

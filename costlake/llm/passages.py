@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from costlake.llm.batches import annotate, byte_sizes, if_small, slices
+from costlake.llm.batches import BROADCAST_ROWS, annotate, byte_sizes, if_small, lists, slices
 from costlake.llm.buckets import changes, whole_groups
 from costlake.llm.pieces import spread
 from costlake.llm.words import NOT_SPACE, Words, phrase_keys, split_words
@@ -29,6 +29,8 @@ from costlake.sources.tables import read_table
 WINDOW, PHRASE = 13, 5
 #: Text that one shard holds.
 SHARD_BYTES = 16 << 20
+#: Phrases that one automaton holds; a shard with more compiles several.
+PHRASES = 150_000
 
 CLEANED = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("text", T.StringType())])
 
@@ -57,7 +59,8 @@ def recurring_phrases(documents: DataFrame) -> DataFrame:
             for first, stop in slices(byte_sizes(batch.column(2))):
                 part = batch.slice(first, stop - first)
                 words = split_words(part.column(2), NOT_SPACE)
-                place, keys = np.unique(window_phrases(words)[1]), window_phrases(words)[2]
+                _, place, keys = window_phrases(words)
+                place = np.unique(place)
                 row, key = words.row[place], keys[place]
                 shard = part.column(0).to_numpy()[row]
                 # One row for each phrase and shard, however many documents here share it.
@@ -87,13 +90,31 @@ def recurring_phrases(documents: DataFrame) -> DataFrame:
     return picked.repartition("phrase").sortWithinPartitions("phrase").mapInArrow(repeated, "shard int, id long, place int")
 
 
-def phrase_automaton(sequence: np.ndarray, places: np.ndarray, size: int) -> ahocorasick.Automaton | None:
-    """An automaton over word numbers that finds the phrases of ``size`` words at ``places``."""
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-    for phrase in np.unique(sequence[places[:, None] + np.arange(size)], axis=0).tolist():
-        automaton.add_word(tuple(phrase))
-    automaton.make_automaton()
-    return automaton
+def spelled(sequence: np.ndarray) -> str:
+    """Word numbers below a million as four letters each. Short alphabets keep the automaton's nodes
+    small, and first letters have one of their own, so a match can only start at a word."""
+    letters = sequence[:, None] >> np.array([15, 10, 5, 0]) & 31
+    return (letters + np.array([64, 96, 96, 96])).astype(np.uint8).tobytes().decode("ascii")
+
+
+def phrase_places(sequence: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """Whether one of the phrases of ``size`` words at ``places`` starts at each word of ``sequence``."""
+    phrases = np.unique(sequence[places[:, None] + np.arange(size)], axis=0)
+    hit = np.zeros(len(sequence) + 1, bool)
+    for some in range(0, len(phrases), PHRASES):
+        # Each automaton numbers its own words, from 1; all other words are 0.
+        vocabulary, numbers = np.unique(phrases[some:some + PHRASES], return_inverse=True)
+        number_of = np.zeros(int(sequence.max()) + 1, np.int64)
+        number_of[vocabulary] = np.arange(1, len(vocabulary) + 1)
+        automaton, letters = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), spelled(numbers.reshape(-1) + 1)
+        for i in range(0, len(letters), 4 * size):
+            automaton.add_word(letters[i:i + 4 * size])
+        automaton.make_automaton()
+        for first in range(0, len(sequence), 1 << 20):
+            text = spelled(number_of[sequence[first:first + (1 << 20) + size - 1]])
+            ends = np.fromiter((end for end, _ in automaton.iter(text)), np.int64)
+            hit[first + (ends + 1) // 4 - size] = True
+    return hit
 
 
 def repeated_windows(documents: pa.Table, phrases: pa.Table) -> pa.Table:
@@ -109,14 +130,9 @@ def repeated_windows(documents: pa.Table, phrases: pa.Table) -> pa.Table:
     documents = documents.sort_by("id")
     identifier = documents.column("id").to_numpy()
     words = split_words(documents.column("text").combine_chunks(), NOT_SPACE)
-    vocabulary, sequence = np.unique(words.key, return_inverse=True)
+    _, sequence = np.unique(words.key, return_inverse=True)
     row = np.searchsorted(identifier, phrases.column("id").to_numpy())
-    automaton = phrase_automaton(sequence, words.first[row] + phrases.column("place").to_numpy(), PHRASE)
-    hit = np.zeros(len(sequence) + 1, bool)
-    for first in range(0, len(sequence), 1 << 18):
-        part = tuple(sequence[first:first + (1 << 18) + PHRASE - 1].tolist())
-        ends = np.fromiter((end for end, _ in automaton.iter(part)), np.int64)
-        hit[first + ends - PHRASE + 1] = True
+    hit = phrase_places(sequence, words.first[row] + phrases.column("place").to_numpy(), PHRASE)
     start, phrase, _ = window_phrases(words)
     start = start[hit[phrase]]
     if not len(start):
@@ -132,8 +148,8 @@ def repeated_windows(documents: pa.Table, phrases: pa.Table) -> pa.Table:
 
 
 def later_windows(found: DataFrame) -> DataFrame:
-    """Of all windows that ``repeated_windows`` found, those that a document with a smaller id holds too, as
-    ``id`` and sorted ``places``."""
+    """Of all windows that ``repeated_windows`` found, the words of those that a document with a smaller id
+    holds too: ``id`` and ``spans``, the first and one-past-last word numbers in turn."""
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, ("window",)):
             edges = np.concatenate([[0], changes(rows, ("window",)), [rows.num_rows]])
@@ -143,7 +159,18 @@ def later_windows(found: DataFrame) -> DataFrame:
 
     open_ = found.where("window is not null").repartition("window").sortWithinPartitions("window").mapInArrow(judge, "id long, place int")
     settled = found.where("window is null").select("id", "place")
-    return open_.unionByName(settled).groupBy("id").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    places = open_.unionByName(settled).groupBy("id").agg(F.sort_array(F.collect_set("place")).alias("places"))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column(1).flatten().to_numpy().astype(np.int64)
+            row = np.repeat(np.arange(batch.num_rows), np.diff(batch.column(1).offsets.to_numpy()))
+            new = np.concatenate([[True], (row[1:] != row[:-1]) | (place[1:] > place[:-1] + WINDOW)])[:len(place)]
+            last = np.append(new[1:], True)[:len(place)]
+            spans = np.stack([place[new], place[last] + WINDOW], axis=1).reshape(-1).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists(pa.array(spans), 2 * np.bincount(row[new], minlength=batch.num_rows))],
+                                             names=["id", "spans"])
+    return places.mapInArrow(merge, "id long, spans array<int>")
 
 
 def remove_repeats(documents: DataFrame, identifier: str = "doc_id", text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -169,29 +196,28 @@ def remove_repeats(documents: DataFrame, identifier: str = "doc_id", text: str =
     originals = originals.select("shard", "id", "text")
     phrases = recurring_phrases(originals)
     found = originals.groupBy("shard").cogroup(phrases.groupBy("shard")).applyInArrow(repeated_windows, "window long, id long, place int").checkpoint()
-    places = later_windows(found).unionByName(copied.select("id", F.lit(None).cast("array<int>").alias("places"))).select(
-        F.col("id").alias("_id"), F.coalesce("places", F.array(F.lit(-1))).alias("_places")).checkpoint()
-    small = places.agg(F.sum(F.size("_places"))).first()[0] or 0
-    joined = documents.join(F.broadcast(places) if small <= 4_000_000 else places, documents[identifier] == places["_id"], "left")
+    everything = F.array(F.lit(0), F.lit(-1))  # of a copy, if it is as long as a window
+    removed = later_windows(found).unionByName(copied.select("id", everything.alias("spans"))).toDF("_id", "_spans").checkpoint()
+    numbers = removed.agg(F.sum(F.size("_spans"))).first()[0] or 0
+    removed = F.broadcast(removed) if numbers <= 4 * BROADCAST_ROWS else removed
+    joined = documents.join(removed, documents[identifier] == removed["_id"], "left")
 
     def prepare():
-        def find(column: pa.Array, places: pa.Array) -> list[pa.Array]:
+        def find(column: pa.Array, spans: pa.Array) -> list[pa.Array]:
             words = split_words(column, NOT_SPACE)
             count = np.diff(words.first)
-            places = places.fill_null([])
-            start = places.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            row = np.repeat(np.arange(len(places)), np.diff(places.offsets.to_numpy()))
-            whole = start < 0  # copies lose all words that lie in a window
-            span = np.where(whole, np.where(count[row] >= WINDOW, count[row], 0), WINDOW)
-            start = words.first[row] + np.maximum(start, 0)
+            spans = spans.fill_null([])
+            start, end = spans.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(-1, 2).T
+            row = np.repeat(np.arange(len(spans)), np.diff(spans.offsets.to_numpy()) // 2)
+            end = np.where(end < 0, np.where(count[row] >= WINDOW, count[row], 0), end)
             edge = np.zeros(len(words.key) + 1, np.int64)
-            np.add.at(edge, start, 1)
-            np.add.at(edge, start + span, -1)
+            np.add.at(edge, words.first[row] + start, 1)
+            np.add.at(edge, words.first[row] + end, -1)
             left = np.cumsum(edge[:-1]) == 0
             rest = np.bincount(words.row[left], minlength=len(count))
             return [pa.array(count), pa.array(count - rest), joined_words(words, np.flatnonzero(left), rest).cast(pa.string())]
         return find
-    return annotate(joined, [joined[text], joined["_places"]], CLEANED, prepare, keep or documents.columns)
+    return annotate(joined, [joined[text], joined["_spans"]], CLEANED, prepare, keep or documents.columns)
 
 
 def joined_words(words: Words, chosen: np.ndarray, per_row: np.ndarray) -> pa.Array:
