@@ -158,7 +158,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, text: st
         out = annotate(out, inputs, FOUND, _searcher([r["id"] for r in rows], [r["text"] for r in rows], window),
                        keep=keep if last and len(parts) == 1 else None)
         if not last:
-            out = out.select("kept.*", F.col("found").alias("_found_before"))
+            out = out.select(*[F.col(f"kept.`{c}`") for c in documents.columns], F.col("found").alias("_found_before"))
             inputs = [out[text], out["_found_before.spans"], out["_found_before.items"]]
     if len(parts) > 1:
         out = out.select(F.struct(*[F.col(f"kept.`{c}`") for c in keep or documents.columns]).alias("kept"), "found")
