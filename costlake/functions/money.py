@@ -22,7 +22,7 @@ def to_cents(text: Column, scale: int = 1) -> Column:
     value = F.when(text.rlike(_PLAIN), text.try_cast(_WIDE))
     if scale != 1:
         value = value * F.lit(scale).cast("decimal(10,0)")
-    return F.bround(value, 2).cast(MONEY)
+    return F.bround(value, 2).try_cast(MONEY)  # NULL if it does not fit
 
 
 def strict_text(c: Column | str) -> Column:

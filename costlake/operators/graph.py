@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from costlake.session import work_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)``, ``edges(src, dst)`` -> ``(node, component)``; isolated nodes
     are their own component. Edges are taken as undirected."""
     work_dir(nodes.sparkSession)
@@ -29,7 +29,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
            .where(F.col("src") != F.col("dst")).distinct())
     und = und.checkpoint(eager=True)
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         # Smallest label among each node's neighbours.
         via = (und.join(labels.withColumnRenamed("node", "src"), "src")
                .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nlabel")))

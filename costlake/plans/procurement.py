@@ -89,9 +89,10 @@ def map_columns(rows: DataFrame, rules: list[tuple[str, list[str]]]) -> DataFram
 
 
 def map_columns_by_keyword(spark: SparkSession, root: str) -> DataFrame:
-    """Header row and field -> column map of every page table, by the tender rules."""
+    """Header row and field -> column map of every page table. The fields carry plain names."""
     rows = P.html_rows(P.web_pages(spark, root), sep="", keep_empty=False)
-    return map_columns(rows, TENDER_RULES)
+    rules = [("title" if field == "title_en" else field, words) for field, words in TENDER_RULES]
+    return map_columns(rows, rules)
 
 
 def _field(cells: str, col_map: str, field: str) -> Column:
@@ -253,10 +254,14 @@ def supply_award_rows(lines: DataFrame) -> DataFrame:
 
 
 def contractor_rows(pages: DataFrame) -> DataFrame:
-    """One row per company and works category from the approved-contractor scripts."""
+    """One row per named company and works category from the approved-contractor scripts."""
+    return category_cells(pages).where(_nonblank(F.col("name_en")))
+
+
+def category_cells(pages: DataFrame) -> DataFrame:
+    """One row per non-empty category cell of every script record, named or not."""
     recs = P.script_records(pages.where(F.col("source") == "devb")).where(F.col("record").isNotNull())
     r = F.col("record")
-    recs = recs.where(_nonblank(r["e_name"]))
     stack = F.array(*[F.struct(F.lit(k).alias("field"), F.lit(v).alias("category"),
                                r[k].alias("cell")) for k, v in CATEGORY_FIELDS])
     cells = recs.select("page_id", "pos", "url", "fetched_at", text.utrim(r["e_name"]).alias("name_en"),
@@ -273,7 +278,7 @@ def contractor_rows(pages: DataFrame) -> DataFrame:
 
 def decode_group_status(spark: SparkSession, root: str) -> DataFrame:
     """Group letter and status of every non-empty category cell of the contractor scripts."""
-    return contractor_rows(P.web_pages(spark, root, ["devb"])).select(
+    return category_cells(P.web_pages(spark, root, ["devb"])).select(
         "page_id", F.col("pos").cast("int").alias("pos"), "field", "raw", "group_code", "status")
 
 

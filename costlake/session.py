@@ -50,16 +50,14 @@ def work_dir(spark: SparkSession) -> str:
     the SQL warehouse is used and registered as the checkpoint folder, so that
     ``DataFrame.checkpoint()`` lands in the same place.
     """
-    sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-    if warehouse.startswith("file:"):
-        warehouse = warehouse[len("file:"):]
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").removeprefix("file:")
     folder = warehouse.rstrip("/") + "/costlake-work"
-    sc.setCheckpointDir(folder)
-    return folder
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder  # the same in every session, so that streams find their state again
 
 
 def run_id() -> str:

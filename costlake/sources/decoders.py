@@ -11,11 +11,16 @@ from __future__ import annotations
 import csv
 import io
 import re
+import sys
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 
 CSV_ENCODINGS = ("utf-8-sig", "utf-8", "big5", "latin-1")
 
+# A cell may be as long as its file; the default limit would lose the whole file.
+csv.field_size_limit(sys.maxsize)
+
 
 class Unreadable(Exception):
     """A file that cannot be decoded as its kind."""
@@ -35,7 +40,7 @@ def csv_rows(content: bytes) -> tuple[list[list[str | None]], str]:
     """Records of a headerless CSV: empty lines skipped, empty fields None, padded."""
     text, enc = decode_text(content)
     try:
-        records = [r for r in csv.reader(io.StringIO(text, newline=""), strict=True) if r]
+        records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
     except csv.Error as exc:
         raise Unreadable(f"csv parse error: {exc}") from exc
     width = max((len(r) for r in records), default=0)
@@ -101,7 +106,8 @@ def xlsx_rows(content: bytes) -> list[list[str | None]]:
             for si in sst.iter(f"{_NS_MAIN}si"):
                 shared.append("".join(t.text or "" for t in si.iter(f"{_NS_MAIN}t")))
         sheet = ET.fromstring(zf.read(sheet_path))
-    except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError, EOFError) as exc:
+    except (zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, ValueError, EOFError, LookupError,
+            NotImplementedError, RuntimeError) as exc:
         raise Unreadable(f"unreadable workbook: {exc}") from exc
     cells: dict[tuple[int, int], str] = {}
     next_row = 0
@@ -129,7 +135,7 @@ def zip_members(content: bytes) -> list[tuple[str, bytes]]:
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         return [(i.filename, zf.read(i)) for i in zf.infolist() if not i.is_dir()]
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, ValueError, KeyError,
+    except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, EOFError, ValueError, KeyError,
             NotImplementedError, RuntimeError) as exc:
         raise Unreadable(f"unreadable archive: {exc}") from exc
 
@@ -138,12 +144,21 @@ def _local(tag: str) -> str:
     return tag.rsplit("}", 1)[-1]
 
 
-def xml_items(content: bytes) -> list[dict[str, str | None]]:
-    """Every <item> element at any depth, in document order, as child-tag -> text."""
+def xml_root(content: bytes) -> ET.Element:
+    """The root element. The parser knows few encodings, so a file that declares another one is
+    decoded first."""
+    declared = re.match(rb"""\s*<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z0-9._-]+)["'][^>]*\?>""", content)
     try:
-        root = ET.fromstring(content)
-    except ET.ParseError as exc:
+        if declared and declared[1].lower() not in (b"utf-8", b"utf-16", b"us-ascii", b"iso-8859-1"):
+            return ET.fromstring(content[declared.end():].decode(declared[1].decode()))
+        return ET.fromstring(content)
+    except (ET.ParseError, LookupError, ValueError) as exc:
         raise Unreadable(f"malformed xml: {exc}") from exc
+
+
+def xml_items(content: bytes) -> list[dict[str, str | None]]:
+    """Every <item> element at any depth, in document order, as child-tag -> text."""
+    root = xml_root(content)
     items = []
     for el in root.iter():
         if _local(el.tag) == "item":
@@ -152,11 +167,3 @@ def xml_items(content: bytes) -> list[dict[str, str | None]]:
                 fields[_local(child.tag)] = child.text if child.text is not None else ""
             items.append(fields)
     return items
-
-
-def is_readable_zip(content: bytes) -> bool:
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            return zf.testzip() is None or True
-    except Exception:
-        return False

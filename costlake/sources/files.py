@@ -207,7 +207,3 @@ def file_rejects(files: DataFrame) -> DataFrame:
     """Files that cannot be read as data, one reason each (first reason wins)."""
     ship_package(files.sparkSession)
     return files.select("file_id", "path", "content").mapInPandas(_check_files, REJECT_SCHEMA)
-
-
-def directory(path_col: str = "path") -> F.Column:
-    return parent_dir(path_col)

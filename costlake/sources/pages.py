@@ -123,7 +123,3 @@ def resolve_url(base: pd.Series, ref: pd.Series) -> pd.Series:
     from urllib.parse import urljoin
     return pd.Series([urljoin(b, r) if isinstance(r, str) and isinstance(b, str) else None
                       for b, r in zip(base, ref)])
-
-
-def resolve_against(base: str, ref: Column) -> Column:
-    return resolve_url(F.lit(base), ref)

@@ -33,7 +33,7 @@ def responses(spark: SparkSession, root: str) -> DataFrame:
 
 def with_record_list(df: DataFrame) -> DataFrame:
     """Add ``records`` (the list of record maps, NULL when unreadable)."""
-    body = F.ltrim(F.col("body"))
+    body = F.regexp_replace("body", r"^\s+", "")
     as_list = F.from_json(F.col("body"), _LIST)
     env = F.from_json(F.col("body"), _ENVELOPE)
     records = (F.when(body.startswith("["), as_list)
