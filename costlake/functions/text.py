@@ -83,3 +83,28 @@ def lower_suffix(path: Column | str) -> Column:
 
 def file_stem(path: Column | str) -> Column:
     return F.regexp_replace(base_name(path), r"\.[^./]*$", "")
+
+
+def unescape(c: Column) -> Column:
+    """Text with the entities for markup characters decoded, the ampersand last."""
+    for entity, char in (("&quot;", '"'), ("&#39;", "'"), ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&")):
+        c = F.replace(c, F.lit(entity), F.lit(char))
+    return c
+
+
+def text_lines(html: Column) -> Column:
+    """The non-blank lines of a page's text, each tag ending a line."""
+    lines = F.transform(F.split(F.regexp_replace(html, "<[^>]*>", "\n"), "\n"), lambda line: utrim(unescape(line)))
+    return F.filter(lines, lambda line: line != "")
+
+
+def labelled_value(lines: Column, label: str) -> Column:
+    """What follows ``label`` and a colon: the rest of that line or, if the line ends there, the next
+    line. The colon may start a line of its own. NULL without the label."""
+    names = F.transform(lines, lambda line: F.lower(utrim(F.substring_index(line, ":", 1))))
+    at = F.array_position(names, label.lower()).cast("int")  # counted from 1, so this is the next line's index
+    line, following = F.get(lines, at - 1), F.get(lines, at)
+    after = F.when(line.contains(":"), line).otherwise(following)
+    next_line = F.when(line.contains(":"), following).otherwise(F.get(lines, at + 1))
+    value = utrim(F.substring(after, F.instr(after, ":") + 1, F.length(after)))
+    return F.when(at > 0, F.when(value != "", value).otherwise(next_line))

@@ -210,18 +210,20 @@ def listing_award_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = P.html_rows(cedd, sep=" ").where((F.col("table_idx") == 0) & (F.col("row_idx") > 0)
                                             & (F.size("cells") >= 3))
     cell0 = F.get("cells", 0)
-    token = F.regexp_extract(cell0, r"(?i)contract no\.?:?\s*([A-Za-z0-9/]+)", 1)
+    reference = text.labelled_value(F.array(cell0), "Contract No.")
+    token = F.coalesce(F.get(F.split(reference, "[^A-Za-z0-9/]"), 0), F.lit(""))
     listing = rows.select(
         F.when(token != "", token).otherwise(cell0).alias("tender_ref"),
         F.get("cells", 2).alias("raw_date"), F.col("href").alias("detail_url"), "fetched_at",
         _ord("page_id", "table_idx", "row_idx").alias("_ord"))
     listing = _iso(listing, "raw_date", "award_date")
-    flat = F.regexp_replace(F.col("body"), "<[^>]*>", "\n")
-    details = cedd.where(~F.col("body").rlike("(?i)<table")).select(
-        F.col("url").alias("detail_url"),
-        text.utrim(F.regexp_extract(flat, r"Contractor\s*:\s*\n?([^\n]+?)\n", 1)).alias("contractor_name"),
-        money.strict_money(F.regexp_extract(flat, r"(?i)Awarded Sum\s*\(million\)\s*:\s*\n?HK\$\s*([0-9,]+(?:\.[0-9]+)?)", 1),
-                           1_000_000).cast("double").alias("contract_value"))
+    details = cedd.where(~F.lower("body").contains("<table")).select(
+        F.col("url").alias("detail_url"), text.text_lines(F.col("body")).alias("lines"))
+    amount = text.labelled_value(F.col("lines"), "Awarded Sum (million)")
+    number = F.when(amount.startswith("HK$"), F.substring_index(text.utrim(F.replace(amount, F.lit("HK$"), F.lit(""))), " ", 1))
+    details = details.select(
+        "detail_url", text.labelled_value(F.col("lines"), "Contractor").alias("contractor_name"),
+        money.strict_money(number, 1_000_000).cast("double").alias("contract_value"))
     joined = listing.join(details, "detail_url", "inner")
     missing = listing.join(details.select("detail_url"), "detail_url", "left_anti")
     awards = _award_frame(joined.where(~text.is_blank_or_dash("contractor_name")), "cedd",

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from costlake.functions.money import strict_money
+from costlake.functions.text import labelled_value, text_lines
 from costlake.plans.links import is_download_url
 from costlake.sources.decoders import Unreadable, csv_rows, xlsx_rows, xml_items, zip_members
 from costlake.sources.registry import registry_records
@@ -62,3 +63,10 @@ def test_csv_copy_reads_back_as_it_was(spark, tmp_path):
     write_csv(spark.createDataFrame(rows, "a string, b string"), f"{tmp_path}/out")
     back = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{tmp_path}/out")
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_labelled_values(spark):
+    page = "<p>Contractor : A &amp; B Ltd.</p><b>Awarded Sum (million)</b> :<i> HK$ 1.5</i><p>Note</p>"
+    lines = text_lines(F.lit(page))
+    got = spark.range(1).select(*[labelled_value(lines, label) for label in ("Contractor", "Awarded Sum (million)", "Date")]).first()
+    assert tuple(got) == ("A & B Ltd.", "HK$ 1.5", None)
