@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 from costlake.session import ship_package
 
 BLOCK = 1000
-_PLACE = ("bucket", "low", "high")
+#: What tells the groups of rows apart that are compared: a bucket and the two blocks of it.
+PLACE = ("bucket", "low", "high")
 
 
 def neighbours(group: np.ndarray, skip: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -74,10 +75,10 @@ def compare_buckets(members: DataFrame, result: StructType, compare: Callable[[p
     other = F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1))
     placed = placed.withColumn("other", other).withColumns(
         {"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("blocks", "other")
-    placed = placed.repartition(*_PLACE).sortWithinPartitions(*_PLACE, "id")
+    placed = placed.repartition(*PLACE).sortWithinPartitions(*PLACE, "id")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_compared(rows, compare) for rows in whole_groups(batches, _PLACE))
+        return (_compared(rows, compare) for rows in whole_groups(batches, PLACE))
     return placed.mapInArrow(work, result)
 
 
@@ -108,7 +109,7 @@ def changes(rows: pa.RecordBatch | pa.Table, columns: tuple[str, ...]) -> np.nda
 
 def _compared(rows: pa.Table, compare: Callable) -> pa.RecordBatch:
     group = np.zeros(rows.num_rows, np.int64)
-    group[changes(rows, _PLACE)] = 1
+    group[changes(rows, PLACE)] = 1
     low, high, own = (rows.column(c).to_numpy() for c in ("low", "high", "own"))
     # In a tile of two blocks only pairs across the blocks count; each block has a tile of its own.
     skip = None if (low == high).all() else np.where(low == high, -1, own)

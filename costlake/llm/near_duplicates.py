@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from costlake.llm.batches import annotate, byte_sizes, if_small, lists, slices
-from costlake.llm.buckets import compare_buckets, spanning_pairs
+from costlake.llm.buckets import PLACE, changes, compare_buckets, spanning_pairs
 from costlake.llm.words import ALPHANUMERIC, LOWER, Words, mix, phrase_keys, split_words
 from costlake.operators.graph import connected_components
 from costlake.session import ship_package, work_dir
@@ -34,6 +34,11 @@ COUNTERS = 1 << 20
 #: Shingles in fewer than this share of the documents all count as equally rare.
 RARE = 0.1
 
+#: Texts of a hot bucket that are compared exactly at a time, and the columns of their matrix.
+TEXT_BLOCK, COLUMNS = 500, 2048
+
+LINK = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
+
 _SAMPLES = 1 << 16
 _uniform = (np.arange(_SAMPLES) + 0.5) / _SAMPLES
 
@@ -157,32 +162,98 @@ def sign_texts(documents: DataFrame, rare: np.ndarray, identifier: str = "doc_id
     return found.where("found.draws is not null").select(F.col(f"kept.`{identifier}`").alias("id"), "found.*")
 
 
-def candidate_pairs(signed: DataFrame, spanning: bool) -> DataFrame:
-    """Pairs ``a < b`` that share a band and ``SHARED`` of their draws and have different ``label``.
+def likely_partners(rows: pa.Table, pairs: Iterator) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Of pairs of rows, those with different ``label`` that share ``SHARED`` of their draws, and how many."""
+    draws = np.frombuffer(b"".join(rows.column("draws").to_pylist()), np.uint8).reshape(rows.num_rows, -1)
+    label = rows.column("label").to_numpy()
+    for first, second in pairs:
+        apart = label[first] != label[second]
+        first, second = first[apart], second[apart]
+        shared = (draws[first] == draws[second]).sum(axis=1)
+        near = shared >= SHARED * BANDS * ROWS
+        yield first[near], second[near], shared[near]
 
-    With ``spanning``, only the likeliest pairs that connect each bucket; otherwise all of them.
-    """
-    least = int(np.ceil(SHARED * BANDS * ROWS))
 
+def bucket_members(signed: DataFrame) -> DataFrame:
+    return signed.select("id", "label", "draws", F.explode("bands").alias("bucket"))
+
+
+def spanning_candidates(signed: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of likely partners: in each bucket the likeliest ones that connect all of them."""
     def compare(rows: pa.Table, pairs: Iterator) -> pa.RecordBatch:
-        draws = np.frombuffer(b"".join(rows.column("draws").to_pylist()), np.uint8).reshape(rows.num_rows, -1)
-        identifier, label = rows.column("id").to_numpy(), rows.column("label").to_numpy()
-        found = [(np.zeros(0, np.int64),) * 3]
-        for first, second in pairs:
-            apart = label[first] != label[second]
-            first, second = first[apart], second[apart]
-            shared = (draws[first] == draws[second]).sum(axis=1)
-            near = shared >= least
-            found.append((first[near], second[near], shared[near]))
+        found = [(np.zeros(0, np.int64),) * 3, *likely_partners(rows, pairs)]
         first, second, shared = (np.concatenate(x) for x in zip(*found))
-        if spanning:
-            tree = spanning_pairs(rows.num_rows, first, second, shared)
-            first, second = first[tree], second[tree]
-        a, b = identifier[first], identifier[second]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+        return _links(rows, first, second, shared)
+
+    return compare_buckets(bucket_members(signed), LINK, compare).distinct()
+
+
+def _links(rows: pa.Table, first: np.ndarray, second: np.ndarray, weight: np.ndarray) -> pa.RecordBatch:
+    """The ids of the heaviest pairs that connect what all the pairs connect."""
+    tree = spanning_pairs(rows.num_rows, first, second, weight)
+    identifier = rows.column("id").to_numpy()
+    a, b = identifier[first[tree]], identifier[second[tree]]
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+
+def unsettled_members(signed: DataFrame) -> DataFrame:
+    """``bucket``, ``id`` and ``label`` of members that have a likely partner with another label there."""
+    def compare(rows: pa.Table, pairs: Iterator) -> pa.RecordBatch:
+        has_partner = np.zeros(rows.num_rows, bool)
+        for first, second, _ in likely_partners(rows, pairs):
+            has_partner[first] = has_partner[second] = True
+        kept = rows.select(["bucket", "id", "label"]).filter(pa.array(has_partner)).combine_chunks()
+        return pa.RecordBatch.from_arrays([pa.array(c.to_numpy()) for c in kept.columns], names=kept.column_names)
+
+    member = T.StructType([T.StructField(c, T.LongType()) for c in ("bucket", "id", "label")])
+    return compare_buckets(bucket_members(signed), member, compare).distinct()
+
+
+def common_weight(texts: pa.Array, rare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weight that each two different texts have in common, as a matrix, and the weight of each text.
+
+    A shingle's n-th repeat is a feature of its own with the weight that it adds. Then what two texts
+    have in common, the sum of the smaller weights, is a product of matrices. It is added up over
+    some columns at a time, and features of only one text are left out.
+    """
+    row, key, repeats = shingles(split_words(texts, ALPHANUMERIC, LOWER))
+    repeat = np.arange(repeats.sum()) - np.repeat(np.cumsum(repeats) - repeats, repeats) + 1
+    row, key = np.repeat(row, repeats), np.repeat(key, repeats)
+    added = rare[counter_of(key)] * np.where(repeat == 1, 1, np.log(repeat / np.maximum(repeat - 1, 1)))
+    total = np.bincount(row, added, len(texts))
+    _, column, uses = np.unique(mix(key) + repeat.astype(np.uint64), return_inverse=True, return_counts=True)
+    shared = uses[column] > 1
+    row, column, added = row[shared], (np.cumsum(uses > 1) - 1)[column[shared]], added[shared]
+    order = np.argsort(column, kind="stable")
+    row, column, added = row[order], column[order], np.sqrt(added[order]).astype(np.float32)
+    common = np.zeros((len(texts), len(texts)))
+    for low in range(0, column[-1] + 1 if len(column) else 0, COLUMNS):
+        start, stop = np.searchsorted(column, [low, low + COLUMNS])
+        part = np.zeros((len(texts), min(COLUMNS, column[-1] + 1 - low)), np.float32)
+        part[row[start:stop], column[start:stop] - low] = added[start:stop]
+        common += part @ part.T
+    return common, total
+
+
+def links_in_buckets(members: DataFrame, texts: DataFrame, rare: np.ndarray, similarity: float) -> DataFrame:
+    """Links between members of a bucket with different labels, by the exact similarity of all of them.
+
+    Each text is sent once to each bucket (or pair of blocks of a hot one), not once for each pair.
+    """
+    table = texts.sparkSession.sparkContext.broadcast(rare)
+    known = texts.join(if_small(members.select("id").distinct()), "id", "left_semi").dropDuplicates(["id"])
+
+    def compare(rows: pa.Table, pairs: Iterator) -> pa.RecordBatch:
+        label, found = rows.column("label").to_numpy(), [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        edges = [0, *changes(rows, PLACE), rows.num_rows]
+        for start, stop in zip(edges, edges[1:]):
+            common, total = common_weight(rows.column("text").slice(start, stop - start).combine_chunks(), table.value)
+            share = common / np.maximum(total[:, None] + total - common, 1e-9)
+            first, second = np.nonzero(np.triu(share >= similarity, 1) & (label[start:stop, None] != label[start:stop]))
+            found.append((first + start, second + start, share[first, second]))
+        return _links(rows, *(np.concatenate(x) for x in zip(*found)))
 
-    members = signed.select("id", "label", "draws", F.explode("bands").alias("bucket"))
-    return compare_buckets(members, T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())]), compare).distinct()
+    return compare_buckets(members.join(known, "id"), LINK, compare, TEXT_BLOCK).distinct()
 
 
 def weighted_jaccard(pairs: DataFrame, texts: DataFrame, rare: np.ndarray, identifier: str, text: str) -> DataFrame:
@@ -232,17 +303,17 @@ def near_duplicate_classes(documents: DataFrame, identifier: str = "doc_id", tex
     signed = sign_texts(documents, rare, identifier, text).join(firsts, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
 
     nodes = owner.select(F.col("first").alias("node")).distinct()
-    pairs = candidate_pairs(signed.withColumn("label", F.col("id")), spanning=True).checkpoint()
-    judged = weighted_jaccard(pairs, documents, rare, identifier, text).checkpoint()
-    links = judged.where(F.col("similarity") >= similarity).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    pairs = spanning_candidates(signed.withColumn("label", F.col("id"))).checkpoint()
+    judged = weighted_jaccard(pairs, documents, rare, identifier, text)
+    links = judged.where(F.col("similarity") >= similarity).select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
     classes = connected_components(nodes, links).checkpoint()
-    # Pairs whose texts are still apart and that the spanning pairs skipped.
+    # Likely partners that are still apart, because the spanning pairs skipped them or were not similar enough.
     labelled = signed.join(classes.select(F.col("node").alias("id"), F.col("component").alias("label")), "id")
-    rest = candidate_pairs(labelled, spanning=False).join(judged, ["a", "b"], "left_anti").checkpoint()
-    more = weighted_jaccard(rest, documents, rare, identifier, text).where(F.col("similarity") >= similarity).checkpoint()
+    unsettled = unsettled_members(labelled).checkpoint()
+    texts = documents.select(F.col(identifier).alias("id"), F.col(text).alias("text"))
+    more = links_in_buckets(unsettled, texts, rare, similarity).checkpoint()
     if more.take(1):
-        links = links.unionByName(more.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-        classes = connected_components(nodes, links)
+        classes = connected_components(nodes, links.unionByName(more.toDF("src", "dst")))
     return owner.distinct().join(classes, owner["first"] == classes["node"]).select(
         "id", F.col("component").alias("class_id"), (F.col("id") == F.col("component")).alias("kept"))
 

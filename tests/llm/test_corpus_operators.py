@@ -8,10 +8,12 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from costlake.llm import (archives, chat, decontamination, language, near_duplicates, passages, pieces, quality, secrets,
                           vectors)
 from costlake.llm.fm_index import FmIndex
+from costlake.operators.graph import connected_components
 
 DOCUMENTS = "doc_id long, text string, found int, kept string"  # two columns share names with the results
 
@@ -77,6 +79,38 @@ def test_repeated_passages_match_brute_force(spark):
     assert got == want and want[10][1] == 60 and want[11][1] == 13
 
 
+def test_common_weight_is_the_sum_of_smaller_weights():
+    texts = pa.array([*ODD, "a b a b a b a b a b a b", "a b a b a b a b", prose(3, 80), prose(3, 60), None])
+    rare = np.random.default_rng(4).uniform(1, 2, near_duplicates.COUNTERS).astype(np.float32)
+    common, total = near_duplicates.common_weight(texts, rare)
+    row, key, weight = near_duplicates.weighted_shingles(texts, rare)
+    weights = [dict(zip(key[row == i].tolist(), weight[row == i].tolist())) for i in range(len(texts))]
+    for i, left in enumerate(weights):
+        assert np.isclose(total[i], sum(left.values()), rtol=1e-4)
+        for j, right in enumerate(weights):
+            if i != j:
+                assert np.isclose(common[i, j], sum(min(w, right[k]) for k, w in left.items() if k in right), rtol=1e-4)
+
+
+def test_links_in_a_hot_bucket(spark, monkeypatch):
+    """Made-up copies with more and more changed words, compared in blocks, link like all pairs do."""
+    monkeypatch.setattr(near_duplicates, "TEXT_BLOCK", 7)
+    base = prose(5, 150).split()
+    texts = [" ".join(f"new{i}x{j}" if j % 15 == 7 and j < 15 * (i % 6) else w for j, w in enumerate(base)) for i in range(40)]
+    rare = np.ones(near_duplicates.COUNTERS, np.float32)
+    common, total = near_duplicates.common_weight(pa.array(texts), rare)
+    near = (common / (total[:, None] + total - common) >= 0.8) | np.eye(len(texts), dtype=bool)
+    component = np.arange(len(texts))
+    for _ in texts:
+        component = np.array([component[n].min() for n in near])
+    members = spark.createDataFrame([(1, i, i) for i in range(len(texts))], "bucket long, id long, label long")
+    table = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    links = near_duplicates.links_in_buckets(members, table, rare, 0.8)
+    got = connected_components(members.select(F.col("id").alias("node")), links.toDF("src", "dst")).collect()
+    assert {r["node"]: r["component"] for r in got} == dict(enumerate(component.tolist()))
+    assert 1 < len(set(component.tolist())) < len(texts)
+
+
 def test_near_duplicates(spark):
     base = prose(1, 200).split()
     near = " ".join([*base[:100], "changed", *base[101:]])
