@@ -55,8 +55,12 @@ def _count(df: DataFrame, source: str) -> DataFrame:
 
 
 def run_cycle(spark: SparkSession, pages: DataFrame, lines: DataFrame, resp: DataFrame,
-              stores: dict[str, DataFrame], batch_ts) -> tuple[dict[str, DataFrame], DataFrame]:
-    """(new stores, per-source report) for one batch of pages, CSV lines and responses."""
+              stores: dict[str, DataFrame], batch_ts,
+              listing_awards: DataFrame | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
+    """(new stores, per-source report) for one batch of pages, CSV lines and responses.
+
+    ``listing_awards`` replaces the awards that listings and detail pages of this batch give.
+    """
     work_dir(spark)
     ts = F.lit(batch_ts).cast("timestamp_ntz")
     reports = []
@@ -72,7 +76,7 @@ def run_cycle(spark: SparkSession, pages: DataFrame, lines: DataFrame, resp: Dat
         reports.append(_count(new, source))
 
     awards = stores["award_store"].select(*tables.AWARD_COLUMNS)
-    listing, _ = PR.listing_award_rows(pages)
+    listing = PR.listing_award_rows(pages)[0] if listing_awards is None else listing_awards
     for source, rows in (("ha", PR.rental_rows(pages)), ("hyd", PR.positional_award_rows(pages)),
                          ("cedd", listing), ("archsd", PR.inline_award_rows(pages)),
                          ("gld", PR.supply_award_rows(lines))):

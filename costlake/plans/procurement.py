@@ -203,12 +203,10 @@ def positional_award_rows(pages: DataFrame) -> DataFrame:
     return _award_frame(df.where(~text.is_blank_or_dash("contractor_name")), "hyd", F.col("url"))
 
 
-def listing_award_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(awards, listing rows without a detail page): civil engineering listings joined
-    to their detail pages on the detail URL."""
-    cedd = pages.where(F.col("source") == "cedd")
-    rows = P.html_rows(cedd, sep=" ").where((F.col("table_idx") == 0) & (F.col("row_idx") > 0)
-                                            & (F.size("cells") >= 3))
+def listing_rows(pages: DataFrame) -> DataFrame:
+    """Civil engineering contract listings, each with the URL of its detail page."""
+    rows = P.html_rows(pages.where(F.col("source") == "cedd"), sep=" ").where(
+        (F.col("table_idx") == 0) & (F.col("row_idx") > 0) & (F.size("cells") >= 3))
     cell0 = F.get("cells", 0)
     reference = text.labelled_value(F.array(cell0), "Contract No.")
     token = F.coalesce(F.get(F.split(reference, "[^A-Za-z0-9/]"), 0), F.lit(""))
@@ -216,14 +214,22 @@ def listing_award_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(token != "", token).otherwise(cell0).alias("tender_ref"),
         F.get("cells", 2).alias("raw_date"), F.col("href").alias("detail_url"), "fetched_at",
         _ord("page_id", "table_idx", "row_idx").alias("_ord"))
-    listing = _iso(listing, "raw_date", "award_date")
-    details = cedd.where(~F.lower("body").contains("<table")).select(
+    return _iso(listing, "raw_date", "award_date")
+
+
+def detail_rows(pages: DataFrame) -> DataFrame:
+    """Contractor and awarded sum of each civil engineering detail page."""
+    details = pages.where((F.col("source") == "cedd") & ~F.lower("body").contains("<table")).select(
         F.col("url").alias("detail_url"), text.text_lines(F.col("body")).alias("lines"))
     amount = text.labelled_value(F.col("lines"), "Awarded Sum (million)")
     number = F.when(amount.startswith("HK$"), F.substring_index(text.utrim(F.replace(amount, F.lit("HK$"), F.lit(""))), " ", 1))
-    details = details.select(
+    return details.select(
         "detail_url", text.labelled_value(F.col("lines"), "Contractor").alias("contractor_name"),
         money.strict_money(number, 1_000_000).cast("double").alias("contract_value"))
+
+
+def join_details(listing: DataFrame, details: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(awards, listing rows without a detail page), joined on the detail URL."""
     joined = listing.join(details, "detail_url", "inner")
     missing = listing.join(details.select("detail_url"), "detail_url", "left_anti")
     awards = _award_frame(joined.where(~text.is_blank_or_dash("contractor_name")), "cedd",
@@ -231,6 +237,11 @@ def listing_award_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return awards, missing
 
 
+def listing_award_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``join_details`` of the listings and detail pages among ``pages``."""
+    return join_details(listing_rows(pages), detail_rows(pages))
+
+
 def inline_award_rows(pages: DataFrame) -> DataFrame:
     """Architectural awards from the inline ``contractsAwardedJSON`` arrays."""
     recs = P.inline_award_records(pages.where(F.col("source") == "archsd")).where(
@@ -416,36 +427,26 @@ def merge_tenders_by_url(spark: SparkSession, root: str, batch_ts=None) -> DataF
                          "tender_url", "first_seen", "last_updated")
 
 
-def extracted_awards(pages: DataFrame, lines: DataFrame | None = None) -> DataFrame:
-    """All award rows the page extractors (and supply CSV rows) yield, in one frame."""
-    listing, _ = listing_award_rows(pages)
-    parts = [rental_rows(pages), positional_award_rows(pages), listing, inline_award_rows(pages)]
-    if lines is not None:
-        parts.append(supply_award_rows(lines))
-    # Each extractor orders its rows by its own struct; an array of longs compares the
-    # same way and lets the parts share one column type.
-    parts = [p.withColumn("_ord", F.array(*[F.col("_ord")[f].cast("long")
-                                            for f in p.schema["_ord"].dataType.fieldNames()]))
-             for p in parts]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def upsert_awards_by_url(store: DataFrame, batch: DataFrame, ts: Column) -> DataFrame:
+    """Upsert awards that have a page of their own on its URL: value, date and contractor are refreshed."""
+    update = {"contract_value": F.col("b.contract_value"), "award_date": F.col("b.award_date"),
+              "contractor_name": F.col("b.contractor_name")}
+    insert = {c: F.col(f"b.{c}") for c in AWARD_COLUMNS if c not in ("id", "first_seen")}
+    return merge.upsert(store, batch, ["source_url"], update, insert | {"first_seen": ts})
 
 
 def merge_awards_by_url(spark: SparkSession, root: str, batch_ts=None) -> DataFrame:
-    """Upsert extracted awards on source_url, refreshing value, date and contractor."""
-    pages = P.web_pages(spark, root)
+    """Bring the awards stored under their detail pages up to date with the landed pages.
+
+    Only civil engineering awards have a page each. Awards of other sources share the URL of
+    their list, which cannot tell them apart.
+    """
+    pages = P.web_pages(spark, root, ["cedd"])
     if batch_ts is None:
         batch_ts = batch_time(pages, "fetched_at")
-    store = tables.awards(spark, root)
-    batch = extracted_awards(pages).withColumn("_ord", F.struct(F.col("source"), F.col("_ord")))
-    update = {"contract_value": F.col("b.contract_value"), "award_date": F.col("b.award_date"),
-              "contractor_name": F.col("b.contractor_name")}
-    insert = {c: F.col(f"b.{c}") for c in AWARD_COLUMNS if c not in ("id", "first_seen")}
-    insert["first_seen"] = _ts(batch_ts)
-    out = merge.upsert(store, batch, ["source_url"], update, insert)
-    return write_snapshot(out, snapshot_path(spark, "award_store/by_url"))
+    store = tables.read_table(spark, root, "award_page_store", AWARD_COLUMNS)
+    out = upsert_awards_by_url(store, listing_award_rows(pages)[0], _ts(batch_ts))
+    return write_snapshot(out, snapshot_path(spark, "award_page_store/by_url"))
 
 
 def company_batch(records: DataFrame) -> DataFrame:

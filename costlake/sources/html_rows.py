@@ -27,6 +27,7 @@ class _RowParser(HTMLParser):
         self.rows: list[tuple[int, int, list[str], str | None, str]] = []
         self.row = None                    # current row state
         self.cell = None                   # list of text pieces of the open cell
+        self.outer = []                    # (row, cell, open tables) around nested tables
 
     def _offset(self) -> int:
         line, col = self.getpos()
@@ -48,6 +49,9 @@ class _RowParser(HTMLParser):
     def handle_starttag(self, tag, attrs):
         tag = tag.lower()
         if tag == "table":
+            if self.cell is not None:
+                self.outer.append((self.row, self.cell, len(self.tables)))
+                self.row = self.cell = None
             self._close_row(self._offset())
             self.tables.append(self.n_tables)
             self.table_rows[self.n_tables] = 0
@@ -67,11 +71,11 @@ class _RowParser(HTMLParser):
             if self.row is not None:
                 self._close_cell()
                 self.cell = []
-        elif tag == "a" and self.row is not None and self.row["href"] is None:
-            for k, v in attrs:
-                if k.lower() == "href" and v is not None:
-                    self.row["href"] = v
-                    break
+        elif tag == "a":
+            href = next((v for k, v in attrs if k.lower() == "href" and v is not None), None)
+            for row in (self.row, *(row for row, _, _ in self.outer)):
+                if row is not None and row["href"] is None:
+                    row["href"] = href
 
     def handle_endtag(self, tag):
         tag = tag.lower()
@@ -84,14 +88,20 @@ class _RowParser(HTMLParser):
             self._close_row(self._offset())
             if self.tables:
                 self.tables.pop()
+            if self.outer and self.outer[-1][2] == len(self.tables):
+                self.row, self.cell, _ = self.outer.pop()
 
     def handle_data(self, data):
-        if self.cell is not None:
-            self.cell.append(data.strip())
+        for cell in (self.cell, *(cell for _, cell, _ in self.outer)):
+            if cell is not None:
+                cell.append(data.strip())
 
 
 def table_rows(html: str, sep: str = " ") -> list[tuple[int, int, list[str], str | None, str]]:
-    """All table rows of a page: (table_idx, row_idx, cells, first href, row HTML)."""
+    """All table rows of a page: (table_idx, row_idx, cells, first href, row HTML).
+
+    A table inside a cell has rows of its own; its text and links count for that cell and row too.
+    """
     parser = _RowParser(html, sep)
     try:
         parser.feed(html)
@@ -99,6 +109,9 @@ def table_rows(html: str, sep: str = " ") -> list[tuple[int, int, list[str], str
     except Exception:
         pass
     parser._close_row(len(html))
+    while parser.outer:
+        parser.row, parser.cell, _ = parser.outer.pop()
+        parser._close_row(len(html))
     return parser.rows
 
 

@@ -72,3 +72,29 @@ def test_inline_awards_read_object_by_object(spark):
     rows = procurement.inline_award_rows(_pages(spark, [("https://a.example.org/aw", "archsd", body)]))
     got = sorted((r.tender_ref, r.award_date, r.contractor_name, r.contract_value) for r in rows.collect())
     assert got == [("AR/1", "7-Mar-25", 'Acme "Build" Ltd', 1200.5), ("AR/2", None, "Zed Ltd", None)]
+
+
+def test_cells_around_a_nested_table(spark):
+    body = ("<table><tr><td>a</td><td>b<table><tr><td>in</td><td><a href='n.html'>ner</a></td></tr></table>c</td><td>d</td></tr>"
+            "<tr><td>next</td></tr></table>")
+    rows = P.html_rows(_pages(spark, [("https://p.example.org/n", "ha", body)]), sep=" ", keep_empty=False)
+    assert sorted((r.table_idx, r.row_idx, list(r.cells), r.href) for r in rows.collect()) == [
+        (0, 0, ["a", "b in ner c", "d"], "n.html"), (0, 1, ["next"], None), (1, 0, ["in", "ner"], "n.html")]
+
+
+def test_awards_with_a_page_of_their_own_are_refreshed(spark):
+    listing = ("<table><tr><th>Contract</th><th>Title</th><th>Date</th></tr>"
+               "<tr><td><a href='https://c.example.org/1'>Contract No.: CV/1</a></td><td>Road</td><td>7-Mar-25</td></tr>"
+               "<tr><td><a href='https://c.example.org/2'>Contract No.: CV/2</a></td><td>Pier</td><td>8-Mar-25</td></tr></table>")
+    detail = "<p>Contractor : {}</p><p>Awarded Sum (million) : HK$ {}</p>"
+    pages = _pages(spark, [("https://c.example.org/list", "cedd", listing),
+                           ("https://c.example.org/1", "cedd", detail.format("Acme Ltd", "1.5")),
+                           ("https://c.example.org/2", "cedd", detail.format("Zed Ltd", "2"))])
+    store = spark.createDataFrame(
+        [(i, "CV/0", "2020-01-01", "Old Ltd", None, 9.0, "HKD", "cedd", f"https://c.example.org/{u}", TS) for i, u in ((4, 1), (5, 9))],
+        "id long, tender_ref string, award_date string, contractor_name string, contractor_brn string, contract_value double, "
+        "contract_value_currency string, source string, source_url string, first_seen timestamp_ntz")
+    out = procurement.upsert_awards_by_url(store, procurement.listing_award_rows(pages)[0], F.lit(TS).cast("timestamp_ntz"))
+    got = sorted((r.source_url[-1], r.tender_ref, r.award_date, r.contractor_name, r.contract_value) for r in out.collect())
+    assert got == [("1", "CV/0", "2025-03-07", "Acme Ltd", 1.5e6), ("2", "CV/2", "2025-03-08", "Zed Ltd", 2e6),
+                   ("9", "CV/0", "2020-01-01", "Old Ltd", 9.0)]
