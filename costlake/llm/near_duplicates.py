@@ -291,9 +291,10 @@ def near_duplicate_classes(documents: DataFrame, identifier: str = "doc_id", tex
     similarity of at least ``similarity``; a class is whatever links connect, named by its smallest
     id, and that document is the one to keep. Texts without words are linked to equal texts only.
     A null text is linked to nothing. Ids are whole numbers and should be unique; rows that repeat
-    an id share its class.
+    an id share its class, and rows without an id are left out.
     """
     work_dir(documents.sparkSession)  # checkpoints below
+    documents = documents.where(F.col(identifier).isNotNull())
     content = F.coalesce(F.md5(text), F.concat(F.lit("no text "), F.col(identifier)))
     copies = documents.select(F.col(identifier).alias("id"), content.alias("content")).checkpoint()
     first = copies.groupBy("content").agg(F.min("id").alias("first"))
@@ -324,6 +325,16 @@ def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """The documents without all but one of each near-duplicate class."""
-    kept = near_duplicate_classes(documents).where("kept").select(F.col("id").alias("doc_id"))
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    """The documents without all but one of each near-duplicate class.
+
+    Of rows that repeat both id and text, one stays. Documents without an id cannot be told apart, so
+    all of them stay.
+    """
+    kept = near_duplicate_classes(documents).where("kept").select(F.col("id").alias("doc_id")).distinct()
+    rows = documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    repeated = documents.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id").checkpoint()
+    if repeated.take(1):  # so that texts are shuffled only where ids repeat
+        repeated = if_small(repeated)
+        rows = rows.join(repeated, "doc_id", "left_anti").unionByName(
+            rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*documents.columns)
+    return rows.unionByName(documents.where("doc_id is null"))

@@ -180,12 +180,12 @@ def remove_repeats(documents: DataFrame, identifier: str = "doc_id", text: str =
     Words are runs of anything but ASCII white space. Windows are judged on the texts as given. Returns
     ``kept`` (the document's columns) and ``found``: ``n_words``, ``n_removed`` and ``text``, the words left,
     joined by spaces. Null and empty texts have no words. Ids are whole numbers; rows that repeat an id
-    do not make each other's words repeated.
+    do not make each other's words repeated, and rows without an id keep all words and repeat nothing.
     """
     spark = documents.sparkSession
     ship_package(spark)
     work_dir(spark)  # checkpoints below
-    texts = documents.select(F.col(identifier).alias("id"), F.col(text).alias("text")).where("text is not null")
+    texts = documents.select(F.col(identifier).alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
     copies = texts.select("id", F.md5("text").alias("content"), F.octet_length("text").alias("size")).checkpoint()
     first = copies.groupBy("content").agg(F.min("id").alias("first"))
     copied = copies.join(first, "content").where("id > first").select("id").distinct().checkpoint()

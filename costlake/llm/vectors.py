@@ -141,10 +141,10 @@ def near_duplicate_vectors(vectors: DataFrame, identifier: str = "vec_id", vecto
     ``n_links`` counts the other vectors at or above ``cosine``, ``component_id`` is the smallest id that
     links reach, and that vector is the one to keep. Vectors that are null, empty or zero or hold
     null or non-finite numbers are linked to nothing, as are vectors of different lengths. Ids are
-    whole numbers and should be unique.
+    whole numbers and should be unique; rows without one are left out.
     """
     work_dir(vectors.sparkSession)  # checkpoints below
-    given = vectors.select(F.col(identifier).alias("id"), F.col(vector).alias("vector"))
+    given = vectors.select(F.col(identifier).alias("id"), F.col(vector).alias("vector")).where("id is not null")
     signed = sign_vectors(given, *plan_bands(given.count(), cosine))
     links = link_vectors(signed, cosine).checkpoint()
     counts = links.where("links > 0").groupBy("id").agg(F.sum("links").alias("n_links"))

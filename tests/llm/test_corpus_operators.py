@@ -202,6 +202,16 @@ def test_held_out_accuracy(spark, sf_small):
     assert judged.where("quality is not null").selectExpr("avg(int(predicted = quality))").first()[0] > 0.97
 
 
+@pytest.mark.parametrize("texts", [[], ODD])
+def test_rows_without_id(spark, texts):
+    docs = documents(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") > 4, F.col("doc_id")))
+    named = docs.where("doc_id is not null").count()
+    assert near_duplicates.near_duplicate_classes(docs).count() == named
+    assert passages.remove_repeats(docs).count() == len(texts)
+    some = docs.select("doc_id", F.array(F.lit(1.0), F.length("text").cast("double")).alias("embedding"))
+    assert vectors.near_duplicate_vectors(some, "doc_id").count() == named
+
+
 @pytest.mark.parametrize("texts", [[], ODD])
 def test_odd_and_empty_tables(spark, model, texts):
     docs = documents(spark, texts).withColumn("lang", near_lang())
