@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from costlake.llm.batches import if_small
 from costlake.session import ship_package
 
 BLOCK = 1000
@@ -61,20 +62,25 @@ def spanning_pairs(count: int, first: np.ndarray, second: np.ndarray, weight: np
     return np.concatenate(chosen) if chosen else np.zeros(0, np.int64)
 
 
-def compare_buckets(members: DataFrame, result: StructType, compare: Callable[[pa.Table, Iterator], pa.RecordBatch],
-                    block: int = BLOCK) -> DataFrame:
-    """``members``: ``bucket`` (long), ``id`` (long) and whatever ``compare`` needs.
+def place_members(members: DataFrame, differ: str = "id", block: int = BLOCK) -> DataFrame:
+    """Deal the members of each bucket into blocks, and repeat each for every block that its own meets.
+
+    Buckets whose members agree in ``differ`` have nothing to compare and are left out, before any row moves.
+    """
+    sizes = members.groupBy("bucket").agg(F.count(differ).alias("count"), F.min(differ).alias("least"), F.max(differ).alias("most"))
+    sizes = sizes.where("least < most").select("bucket", F.ceil(F.col("count") / block).cast("int").alias("blocks")).checkpoint()
+    placed = members.join(if_small(sizes), "bucket").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return placed.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("blocks", "other")
+
+
+def compare_buckets(placed: DataFrame, result: StructType, compare: Callable[[pa.Table, Iterator], pa.RecordBatch]) -> DataFrame:
+    """``placed``: the result of ``place_members``, with ``bucket`` (long), ``id`` (long) and whatever ``compare`` needs.
 
     ``compare`` gets a table with whole buckets and an iterator over all pairs of its rows to
     compare, and returns a batch of ``result``. Each pair of members of a bucket is offered once.
     """
-    ship_package(members.sparkSession)
-    large = members.groupBy("bucket").count().where(F.col("count") > block).select(
-        "bucket", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
-    placed = members.join(large, "bucket", "left").withColumn("own", F.pmod(F.xxhash64("id"), F.coalesce("blocks", F.lit(1))).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1))
-    placed = placed.withColumn("other", other).withColumns(
-        {"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("blocks", "other")
+    ship_package(placed.sparkSession)
     placed = placed.repartition(*PLACE).sortWithinPartitions(*PLACE, "id")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from costlake.llm.batches import annotate, byte_sizes, if_small, lists, slices
-from costlake.llm.buckets import PLACE, changes, compare_buckets, spanning_pairs
+from costlake.llm.buckets import PLACE, changes, compare_buckets, place_members, spanning_pairs
 from costlake.llm.words import ALPHANUMERIC, LOWER, Words, mix, phrase_keys, split_words
 from costlake.operators.graph import connected_components
 from costlake.session import ship_package, work_dir
@@ -175,7 +175,7 @@ def likely_partners(rows: pa.Table, pairs: Iterator) -> Iterator[tuple[np.ndarra
 
 
 def bucket_members(signed: DataFrame) -> DataFrame:
-    return signed.select("id", "label", "draws", F.explode("bands").alias("bucket"))
+    return place_members(signed.select("id", "label", "draws", F.explode("bands").alias("bucket")), "label")
 
 
 def spanning_candidates(signed: DataFrame) -> DataFrame:
@@ -253,7 +253,12 @@ def links_in_buckets(members: DataFrame, texts: DataFrame, rare: np.ndarray, sim
             found.append((first + start, second + start, share[first, second]))
         return _links(rows, *(np.concatenate(x) for x in zip(*found)))
 
-    return compare_buckets(members.join(known, "id"), LINK, compare, TEXT_BLOCK).distinct()
+    return compare_buckets(place_members(members, "label", TEXT_BLOCK).join(known, "id"), LINK, compare).distinct()
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of what ``links`` (``src``, ``dst``) connect; nodes without a link take no part."""
+    return connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), links).checkpoint()
 
 
 def weighted_jaccard(pairs: DataFrame, texts: DataFrame, rare: np.ndarray, identifier: str, text: str) -> DataFrame:
@@ -307,14 +312,21 @@ def near_duplicate_classes(documents: DataFrame, identifier: str = "doc_id", tex
     pairs = spanning_candidates(signed.withColumn("label", F.col("id"))).checkpoint()
     judged = weighted_jaccard(pairs, documents, rare, identifier, text)
     links = judged.where(F.col("similarity") >= similarity).select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
-    classes = connected_components(nodes, links).checkpoint()
+    classes = nodes.join(if_small(linked_components(links)), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")).checkpoint()
     # Likely partners that are still apart, because the spanning pairs skipped them or were not similar enough.
     labelled = signed.join(classes.select(F.col("node").alias("id"), F.col("component").alias("label")), "id")
     unsettled = unsettled_members(labelled).checkpoint()
     texts = documents.select(F.col(identifier).alias("id"), F.col(text).alias("text"))
     more = links_in_buckets(unsettled, texts, rare, similarity).checkpoint()
     if more.take(1):
-        classes = connected_components(nodes, links.unionByName(more.toDF("src", "dst")))
+        # Whole classes merge, so only their names are connected.
+        for end in ("a", "b"):
+            named = classes.select(F.col("node").alias(end), F.col("component").alias(f"class_{end}"))
+            more = more.join(named, end)
+        merged = linked_components(more.select(F.col("class_a").alias("src"), F.col("class_b").alias("dst")))
+        classes = classes.join(if_small(merged.toDF("component", "merged")), "component", "left").select(
+            "node", F.coalesce("merged", "component").alias("component"))
     return owner.distinct().join(classes, owner["first"] == classes["node"]).select(
         "id", F.col("component").alias("class_id"), (F.col("id") == F.col("component")).alias("kept"))
 
@@ -330,8 +342,8 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     Of rows that repeat both id and text, one stays. Documents without an id cannot be told apart, so
     all of them stay.
     """
-    kept = near_duplicate_classes(documents).where("kept").select(F.col("id").alias("doc_id")).distinct()
-    rows = documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    kept = near_duplicate_classes(documents).where("kept").select(F.col("id").alias("doc_id")).distinct().checkpoint()
+    rows = documents.join(if_small(kept), "doc_id", "left_semi").select(*documents.columns)
     repeated = documents.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id").checkpoint()
     if repeated.take(1):  # so that texts are shuffled only where ids repeat
         repeated = if_small(repeated)

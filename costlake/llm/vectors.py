@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from costlake.llm.batches import annotate, lists
-from costlake.llm.buckets import compare_buckets, spanning_pairs
+from costlake.llm.buckets import compare_buckets, place_members, spanning_pairs
 from costlake.llm.words import mix
 from costlake.operators.graph import connected_components
 from costlake.session import work_dir
@@ -132,7 +132,7 @@ def link_vectors(signed: DataFrame, cosine: float = COSINE) -> DataFrame:
             pa.array(np.concatenate([links[counted], np.zeros(len(tree), np.int64)]))], names=LINKS.fieldNames())
 
     members = signed.select("id", "vector", "factor", "bands", F.posexplode("bands").alias("band", "bucket"))
-    return compare_buckets(members, LINKS, compare)
+    return compare_buckets(place_members(members), LINKS, compare)
 
 
 def near_duplicate_vectors(vectors: DataFrame, identifier: str = "vec_id", vector: str = "embedding", cosine: float = COSINE) -> DataFrame:
