@@ -1,9 +1,10 @@
 """SentencePiece segmentation by merges, with seeded merge-dropout, and its inverse.
 
 Segmentation works on the pieces of an existing model file. Merges are taken from an agenda,
-best score first. With dropout, a keyed hash decides for each candidate whether it is skipped,
-so a seed gives the same segmentation on every machine and other seeds give other ones. Every
-segmentation decodes to exactly the text it came from.
+best score first. With dropout, a keyed hash decides for each candidate whether it is skipped. The key is
+made of the seed, the whole text and the word's place in it, so every occurrence of a word draws
+its own merges, and a seed gives the same segmentation on every machine. Every segmentation
+decodes to exactly the text it came from.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from costlake.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT, SEED = 0.1, 17
-#: Equal words of a text are segmented in at most this many ways, chosen by their place.
-VARIANTS = 4
+#: Words with more merges than this are segmented at each occurrence; nearly all of them skip one.
+SHARED_MERGES = 64
 
 SPACE = "▁"
 #: Stands for a space sign that is itself part of the text; no piece holds it.
@@ -62,8 +63,8 @@ class Pieces:
                 content.append(piece.replace(SPACE, " ").encode())
         return cls(score, number, byte_ids, content)
 
-    def segment(self, word: str, dropout: float = 0.0, key: int = 0) -> list[int]:
-        """The ids of a word with its leading spaces."""
+    def segment(self, word: str, dropout: float = 0.0, key: int = 0, taken: list | None = None) -> list[int]:
+        """The ids of a word with its leading spaces. The place and size of each merge go to ``taken``."""
         symbols = [SPACE if c == " " else _LITERAL_SPACE_SIGN if c == SPACE else c for c in word]
         count, score = len(symbols), self.score
         after, before, agenda = list(range(1, count + 1)), list(range(-1, count - 1)), []
@@ -83,6 +84,8 @@ class Pieces:
                 continue  # one of the two has been merged with another neighbour
             if limit and _draw(key, at, size) < limit:
                 continue
+            if taken is not None:
+                taken.append((at, size))
             symbols[at] += symbols[then]
             symbols[then] = ""
             after[at] = after[then]
@@ -137,8 +140,10 @@ class Merges:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.merged[at], self.size)
 
-    def segment(self, symbols: np.ndarray, length: np.ndarray, dropout: float, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``symbols``: a row per word, of ``length`` symbols. Returns the flat ids and their count per word."""
+    def segment(self, symbols: np.ndarray, length: np.ndarray, dropout: float, key: np.ndarray,
+                taken: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """``symbols``: a row per word, of ``length`` symbols. Returns the flat ids and their count per word.
+        The row, place and size of the merges go to ``taken``, a tuple of arrays for each step."""
         count, width = symbols.shape
         place = np.arange(width)
         after = np.tile(np.arange(1, width + 1, dtype=np.int32), (count, 1))
@@ -159,6 +164,8 @@ class Merges:
             agenda[row, at] = self._NONE
             goes = np.ones(len(row), bool) if not limit else _draws(key[row], at, end - at) >= limit
             r, a, t, e = row[goes], at[goes], then[goes], end[goes]
+            if taken is not None:
+                taken.append((r, a, e - a))
             symbols[r, a] = made[r, a]
             alive[r, t], agenda[r, t], after[r, a] = False, self._NONE, e
             inside = e < length[r]
@@ -181,7 +188,8 @@ def _draws(key: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes text columns; each distinct word of a column is segmented once for each variant."""
+    """Encodes text columns. Each distinct word of a column is segmented once without dropout; only
+    occurrences that skip one of its merges are segmented on their own."""
 
     def __init__(self, pieces: Pieces, dropout: float, seed: int):
         self.pieces, self.merges, self.dropout = pieces, Merges(pieces), dropout
@@ -202,16 +210,45 @@ class Encoder:
         start = np.flatnonzero(starts)
         end = np.append(start[1:], len(space)) if len(start) else start
         first = np.searchsorted(start, offsets)
-        place = np.arange(len(start)) - np.repeat(first[:-1], np.diff(first))
-        variant = mix(place.astype(np.uint64)) % np.uint64(VARIANTS if self.dropout else 1)
-        key, one, which = np.unique(mix(span_keys(data, start, end) + variant + self.seed), return_index=True, return_inverse=True)
-        ids, length = self.segment(data, start[one], end[one], key)
+        _, one, which = np.unique(span_keys(data, start, end), return_index=True, return_inverse=True)
+        taken = [] if self.dropout else None
+        ids, length = self.segment(data, start[one], end[one], 0.0, np.zeros(len(one), np.uint64), taken)
+        if self.dropout:
+            words = np.diff(first)
+            place = np.arange(len(start)) - np.repeat(first[:-1], words)
+            text = mix(span_keys(data, offsets[:-1], offsets[1:]) + self.seed)
+            key = mix(np.repeat(text, words) + place.astype(np.uint64))
+            own = self.skipping(taken, which, len(one), key)
+            more, count = self.segment(data, start[own], end[own], self.dropout, key[own])
+            which[own] = len(one) + np.arange(len(own))
+            ids, length = np.concatenate([ids, more]), np.concatenate([length, count])
         flat = ids[spread((np.cumsum(length) - length)[which], length[which])]
         total = np.concatenate([[0], np.cumsum(length[which])])
         return lists(pa.array(flat), np.diff(total[first]))
 
-    def segment(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words ``data[start:end]``, flat, and their number for each word."""
+    def skipping(self, taken: list, which: np.ndarray, count: int, key: np.ndarray) -> np.ndarray:
+        """The occurrences that skip a merge of their word. ``taken`` holds the merges of ``count`` words
+        and ``which`` the word of each occurrence."""
+        word, at, size = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*taken)) if taken else np.zeros((3, 0), np.int64)
+        order = np.argsort(word, kind="stable")
+        at, size, merges = at[order], size[order], np.bincount(word, minlength=count)
+        begin, limit = np.cumsum(merges) - merges, int(self.dropout * (1 << 32))
+        skips = merges[which] > SHARED_MERGES
+        left = np.flatnonzero(~skips)
+        for i in range(SHARED_MERGES):
+            left = left[merges[which[left]] > i]
+            if not len(left):
+                break
+            merge = begin[which[left]] + i
+            skipped = _draws(key[left], at[merge], size[merge]) < limit
+            skips[left[skipped]] = True
+            left = left[~skipped]
+        return np.flatnonzero(skips)
+
+    def segment(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, dropout: float, key: np.ndarray,
+                taken: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words ``data[start:end]``, flat, and their number for each word. The word, place
+        and size of the merges go to ``taken``."""
         text = data[spread(start, end - start)]
         letters = np.concatenate([[0], np.cumsum(text & 0xC0 != 0x80)])[np.concatenate([[0], np.cumsum(end - start)])]
         symbols = self.merges.symbol[np.frombuffer(text.tobytes().decode().encode("utf-32-le"), np.uint32)]
@@ -224,10 +261,16 @@ class Encoder:
             word = np.flatnonzero(width == i)
             if len(word):
                 at = np.minimum(begin[word, None] + np.arange(columns), len(symbols) - 1)
-                parts.append((word, *self.merges.segment(symbols[at], chars[word], self.dropout, key[word])))
+                steps = None if taken is None else []
+                parts.append((word, *self.merges.segment(symbols[at], chars[word], dropout, key[word], steps)))
+                if steps:
+                    taken += [(word[row], at, size) for row, at, size in steps]
         # Long words, and those with characters that are written as several bytes, go one by one.
         for word in np.flatnonzero(width == len(self.merges.WIDTHS)).tolist():
-            ids = self.pieces.segment(data[start[word]:end[word]].tobytes().decode(), self.dropout, int(key[word]))
+            steps = None if taken is None else []
+            ids = self.pieces.segment(data[start[word]:end[word]].tobytes().decode(), dropout, int(key[word]), steps)
+            if steps:
+                taken.append((np.full(len(steps), word), *np.array(steps).T))
             parts.append((np.array([word]), np.array(ids, np.int32), np.array([len(ids)])))
         length = np.zeros(len(start), np.int64)
         for word, _, count in parts:

@@ -194,6 +194,21 @@ def test_dropout_is_the_same_for_one_word_and_for_many(model):
         assert many.tolist() == model.segment(word, 0.4, key)
 
 
+def test_every_occurrence_draws_its_own_merges(model, monkeypatch):
+    encode = lambda texts: pieces.Encoder(model, 0.1, 1).encode(pa.array(texts)).to_pylist()
+    # The first word has one merge, which a tenth of the texts skips, and a tenth of the places in one text.
+    whole = model.segment(" a")
+    assert len(whole) == 1
+    split = sum(ids[:1] != whole for ids in encode([f"a {i}" for i in range(4000)]))
+    assert 300 < split < 500
+    assert 300 < len(encode([" ".join("a" * 4000)])[0]) - 4000 < 500
+    # Work shared between occurrences without a skipped merge changes nothing.
+    texts = [prose(1, 300), prose(1, 300) + " é 😀 😀", "on " * 99, "", None, "x" * 999]
+    shared = encode(texts)
+    monkeypatch.setattr(pieces, "SHARED_MERGES", 0)
+    assert shared == encode(texts)
+
+
 def test_held_out_accuracy(spark, sf_small):
     root = os.path.join(os.path.dirname(sf_small), "sf0.1")
     spoken = language.language_report(spark, root).where("held_out").join(spark.read.parquet(f"{root}/documents.parquet"), "doc_id")
