@@ -8,10 +8,10 @@ nested lengths add up, or a signed token whose header names an algorithm.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,8 +31,11 @@ ASSIGNMENT_WORDS = ("passw", "secret", "token", "api")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEXADECIMAL = re.compile(r"[0-9a-f]{32,}")
 
+#: Between the lines of an encoded key: a line break, or one written out as in JSON and .env files, and indentation.
+LINE_BREAK = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[ \t]*")
 #: Encoded keys are long; shorter runs cannot hold one.
-BASE64_KEY = re.compile(r"[A-Za-z0-9+/]{60,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+BASE64_LINES = re.compile(rf"[A-Za-z0-9+/]{{60,}}(?:{LINE_BREAK.pattern}[A-Za-z0-9+/]+)*={{0,2}}")
+OPENSSH_NAME = b"openssh-key-v1\0"
 HEX_KEY = re.compile(r"(?:[0-9A-Fa-f]{2}){40,}")
 SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
@@ -61,8 +64,8 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 def is_private_key(data: bytes) -> bool:
     """Whether ``data`` is a DER private key (RSA, EC or PKCS #8) or an OpenSSH private key."""
-    if data.startswith(b"openssh-key-v1\0"):
-        return _is_openssh_key(data[15:])
+    if data.startswith(OPENSSH_NAME):
+        return _is_openssh_key(data[len(OPENSSH_NAME):])
     outer = der_items(data)
     if not outer or len(outer) != 1 or outer[0][0] != 0x30:
         return False
@@ -103,13 +106,51 @@ def is_signed_token(token: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(claims, dict)
 
 
-def _decoded(text: str) -> bytes | None:
-    """A base64 string without its line breaks, decoded; None if it is not valid."""
-    bare = re.sub(r"[\r\n=]", "", text)
-    try:
-        return base64.b64decode(bare + "=" * (-len(bare) % 4), validate=True)
-    except binascii.Error:
-        return None
+def _decoded(text: str) -> bytes:
+    """A base64 string without padding, decoded; a single character left over is ignored."""
+    text = text[:-1] if len(text) % 4 == 1 else text
+    return base64.b64decode(text + "=" * (-len(text) % 4))
+
+
+def _key_size(text: str, start: int) -> int:
+    """The bytes that a key encoded from ``start`` on has by its own length fields; 0 if none starts there."""
+    def number(at: int, size: int) -> int:
+        group = start + at // 3 * 4
+        return int.from_bytes(_decoded(text[group:group + 8])[at % 3:at % 3 + size], "big")
+
+    if text[start] == "M" and number(0, 1) == 0x30:
+        size = number(1, 1)
+        width = size & 0x7F if size >= 0x80 else 0
+        return 2 + width + (number(2, width) if width else size) if width <= 4 else 0
+    if text[start] == "b" and _decoded(text[start:start + 20]) == OPENSSH_NAME:
+        at = len(OPENSSH_NAME)
+        for _ in range(3):
+            at += 4 + number(at, 4)
+        keys, at = number(at, 4), at + 4
+        for _ in range(keys + 1 if keys <= 64 else 0):
+            at += 4 + number(at, 4)
+        return at
+    return 0
+
+
+def _private_keys(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Start and end of every private key in the base64 lines ``text[start:end]``. A key fills whole
+    lines; lines around it may look like a part of it."""
+    breaks = [m.span() for m in LINE_BREAK.finditer(text, start, end)]
+    starts, ends = [start, *(b for _, b in breaks)], [*(a for a, _ in breaks), end]
+    if not any(text[a] in "Mb" for a in starts):
+        return
+    lines = [text[a:b].rstrip("=") for a, b in zip(starts, ends)]
+    bare, first = "".join(lines), [0, *accumulate(map(len, lines))]
+    line_at, i = {at: i for i, at in enumerate(first)}, 0
+    while i < len(lines):
+        stop = first[i] + (_key_size(bare, first[i]) * 4 + 2) // 3
+        after = line_at.get(stop, i)
+        if after > i and is_private_key(_decoded(bare[first[i]:stop])):
+            yield starts[i], ends[after - 1]
+            i = after
+        else:
+            i += 1
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -124,13 +165,10 @@ def _spans(text: str) -> Iterator[tuple[str, int, int]]:
     if "AKIA" in text:
         yield from (("access", *m.span()) for m in ACCESS_KEY.finditer(text))
     yield from (("hex", *m.span()) for m in HEXADECIMAL.finditer(text))
-    for m in BASE64_KEY.finditer(text):
-        # A DER key starts with a sequence tag, an OpenSSH key with its name. The line below a
-        # key may look like a part of it, so the candidate is also tried without its last line.
-        for end in (m.end(), text.rfind("\n", m.start(), m.end())) if m[0][0] in "Mb" else ():
-            if end > 0 and (data := _decoded(text[m.start():end])) and is_private_key(data):
-                yield "private_key", m.start(), end
-                break
+    for m in BASE64_LINES.finditer(text):
+        # The letter of a written-out line break in front is not part of the first line.
+        escaped = m[0][0] in "nrt" and text.endswith("\\", 0, m.start())
+        yield from (("private_key", *span) for span in _private_keys(text, m.start() + escaped, m.end()))
     for m in HEX_KEY.finditer(text):
         if m[0][:2] in ("30", "6f", "6F") and is_private_key(bytes.fromhex(m[0])):
             yield "private_key", *m.span()

@@ -170,6 +170,25 @@ def test_secrets_need_the_structure_of_a_key():
     assert secrets.MASK in secrets.mask(text) and "abcdefgh1" not in secrets.mask(text)
 
 
+def test_private_keys_in_common_layouts():
+    # Made up: an RSA key of nine numbers and an OpenSSH key, filled with counted bytes.
+    import base64
+    import textwrap
+    rsa = b"\x02\x01\x00" + b"".join(b"\x02\x20" + bytes(range(i, i + 32)) for i in range(1, 9))
+    string = lambda data: len(data).to_bytes(4, "big") + data
+    ssh = b"openssh-key-v1\0" + string(b"none") * 2 + string(b"") + b"\0\0\0\1" + string(bytes(51)) + string(bytes(range(136)))
+    for data in (b"\x30\x82" + len(rsa).to_bytes(2, "big") + rsa, ssh):
+        lines = textwrap.wrap(base64.b64encode(data).decode(), 64)
+        for between in ("\n", "\r\n", "\\n", "\\r\\n", "\\\\n", "\n    ", "\r\n\t"):
+            key = between.join(lines)
+            for before, after in (("-----BEGIN KEY-----", "-----END KEY-----"), ("B" * 64, "some"), ("", f"two{between}words")):
+                text = f'é "key": "{before}{between}{key}{between}{after}"'
+                assert [text[a:b] for kind, a, b in secrets.find_secrets(text) if kind == "private_key"] == [key]
+                assert lines[0] not in secrets.mask(text)
+        pair = "\n  ".join([*lines, *lines])
+        assert [k for k, _, _ in secrets.find_secrets(pair)] == ["private_key"] * 2
+
+
 @pytest.fixture(scope="module")
 def model():
     return pieces.Pieces.load(pieces.model_path())
