@@ -46,6 +46,15 @@ class _RowParser(HTMLParser):
         self.rows.append((r["table"], r["idx"], r["cells"], r["href"], self.source[r["start"]:end]))
         self.row = None
 
+    def parse_marked_section(self, i, report=1):
+        """Skip a section such as ``<![if ...]>``; one without a known name ends at the next '>', as in browsers."""
+        place = self.getpos()
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            self.lineno, self.offset = place
+            return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag, attrs):
         tag = tag.lower()
         if tag == "table":
@@ -97,22 +106,24 @@ class _RowParser(HTMLParser):
                 cell.append(data.strip())
 
 
-def table_rows(html: str, sep: str = " ") -> list[tuple[int, int, list[str], str | None, str]]:
-    """All table rows of a page: (table_idx, row_idx, cells, first href, row HTML).
+def table_rows(html: str, sep: str = " ") -> tuple[list[tuple[int, int, list[str], str | None, str]], str | None]:
+    """All table rows of a page: (table_idx, row_idx, cells, first href, row HTML), and why the page
+    could not be read to its end, if so.
 
     A table inside a cell has rows of its own; its text and links count for that cell and row too.
     """
-    parser = _RowParser(html, sep)
+    parser, reason = _RowParser(html, sep), None
     try:
         parser.feed(html)
         parser.close()
-    except Exception:
-        pass
+    except Exception as error:
+        line, column = parser.getpos()
+        reason = f"unreadable from line {line}, column {column}: {type(error).__name__}: {error}"
     parser._close_row(len(html))
     while parser.outer:
         parser.row, parser.cell, _ = parser.outer.pop()
         parser._close_row(len(html))
-    return parser.rows
+    return parser.rows, reason
 
 
 def _skip_string(text: str, i: int) -> int:

@@ -19,7 +19,7 @@ from costlake.session import ship_package, snapshot_path, work_dir
 from costlake.sources import tables
 
 ROW_SCHEMA = ("page_id bigint, url string, source string, fetched_at timestamp_ntz, "
-              "table_idx int, row_idx int, cells array<string>, href string, raw_html string")
+              "table_idx int, row_idx int, cells array<string>, href string, raw_html string, reason string")
 
 
 def web_pages(spark: SparkSession, root: str, sources: list[str] | None = None) -> DataFrame:
@@ -33,19 +33,23 @@ def _rows_fn(sep: str):
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from costlake.sources.html_rows import table_rows
         cols = ["page_id", "url", "source", "fetched_at", "table_idx", "row_idx", "cells", "href",
-                "raw_html"]
+                "raw_html", "reason"]
         for pdf in batches:
             out = []
             for pid, url, src, ts, body in zip(pdf["page_id"], pdf["url"], pdf["source"],
                                                pdf["fetched_at"], pdf["body"]):
-                for t_idx, r_idx, cells, href, raw in table_rows(body or "", sep):
-                    out.append((pid, url, src, ts, t_idx, r_idx, cells, href, raw))
+                rows, reason = table_rows(body or "", sep)
+                for t_idx, r_idx, cells, href, raw in rows:
+                    out.append((pid, url, src, ts, t_idx, r_idx, cells, href, raw, None))
+                if reason:
+                    out.append((pid, url, src, ts, None, None, None, None, None, reason))
             yield pd.DataFrame(out, columns=cols)
     return parse
 
 
 def html_rows(pages: DataFrame, sep: str = " ", keep_empty: bool = True) -> DataFrame:
-    """Every table row of every page holding a '<tr'; cells are text nodes joined by ``sep``."""
+    """Every table row of every page holding a '<tr'; cells are text nodes joined by ``sep``.
+    Pages that cannot be read to their end are written to rejects; their rows up to there stay."""
     ship_package(pages.sparkSession)
     cand = pages.where(F.col("body").rlike("(?i)<tr")).select(
         "page_id", "url", "source", F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), "body")
@@ -54,11 +58,17 @@ def html_rows(pages: DataFrame, sep: str = " ", keep_empty: bool = True) -> Data
     # inserts); materialize them once so the Python parse runs once per page.
     work_dir(pages.sparkSession)
     rows = rows.checkpoint(eager=True)
+    page_rejects(rows).write.parquet(snapshot_path(pages.sparkSession, "rejects/web_pages"))
+    rows = rows.where(F.col("reason").isNull()).drop("reason")
     if not keep_empty:
         rows = rows.where(F.exists("cells", lambda c: c != ""))
     return rows
 
 
+def page_rejects(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("reason").isNotNull()).select("page_id", "url", "reason")
+
+
 def extract_html_rows(spark: SparkSession, root: str, sep: str = " ") -> DataFrame:
     """Table rows of every landed page, all-empty rows dropped."""
     rows = html_rows(web_pages(spark, root), sep, keep_empty=False)

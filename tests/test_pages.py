@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from costlake.plans import links, procurement
+from costlake.session import work_dir
 from costlake.sources import pages as P
 
 TS = dt.datetime(2026, 1, 5, 9, 0, 0)
@@ -82,6 +83,29 @@ def test_cells_around_a_nested_table(spark):
         (0, 0, ["a", "b in ner c", "d"], "n.html"), (0, 1, ["next"], None), (1, 0, ["in", "ner"], "n.html")]
 
 
+def test_rows_behind_unknown_marked_sections(spark):
+    # Made up: sections with an unknown name, with none, and never closed.
+    body = ("<table><tr><td>a</td></tr><![foo[ x ]]><tr><td>b</td></tr>\n<![ if !x]><tr><td>c<![endif]></td></tr>"
+            "<![><tr><td>d</td></tr></table><![bar[")
+    rows = P.html_rows(_pages(spark, [("https://p.example.org/s", "ha", body)])).collect()
+    assert sorted((r.row_idx, list(r.cells), r.raw_html[:8]) for r in rows) == [(i, [c], "<tr><td>") for i, c in enumerate("abcd")]
+
+
+def test_pages_that_fail_are_rejected_with_a_reason(spark, monkeypatch):
+    def failing(batches):  # made up: the parser breaks at comments
+        from unittest import mock
+        from costlake.sources import html_rows, pages
+        with mock.patch.object(html_rows._RowParser, "handle_comment", None):
+            yield from pages._rows_fn(" ")(batches)
+
+    monkeypatch.setattr(P, "_rows_fn", lambda sep: failing)
+    pages = _pages(spark, [("https://p.example.org/broken", "ha", "<table><tr><td>a</td></tr><!--x--><tr><td>b</td></tr></table>"),
+                           ("https://p.example.org/whole", "ha", "<table><tr><td>c</td></tr></table>")])
+    assert sorted(list(r.cells) for r in P.html_rows(pages).collect()) == [["a"], ["c"]]
+    rejects = spark.read.parquet(f"{work_dir(spark)}/rejects/web_pages/*").collect()
+    assert [(r.page_id, r.url, "TypeError" in r.reason) for r in rejects] == [(1, "https://p.example.org/broken", True)]
+
+
 def test_awards_with_a_page_of_their_own_are_refreshed(spark):
     listing = ("<table><tr><th>Contract</th><th>Title</th><th>Date</th></tr>"
                "<tr><td><a href='https://c.example.org/1'>Contract No.: CV/1</a></td><td>Road</td><td>7-Mar-25</td></tr>"
