@@ -33,11 +33,12 @@ def byte_sizes(column: pa.Array) -> np.ndarray:
 
 
 def annotate(df: DataFrame, inputs: list[Column], result: StructType,
-             prepare: Callable[[], Callable[..., list[pa.Array]]], keep: list[str] | None = None) -> DataFrame:
+             prepare: Callable[[], Callable[..., list[pa.Array]]], keep: list[str] | None = None,
+             limit: int = SLICE_BYTES) -> DataFrame:
     """Add what a function finds in each row.
 
     ``prepare`` is called once per task and returns the function. That function gets one Arrow
-    array per input (the first holds the texts, whose bytes bound a slice) and returns one
+    array per input (the first holds the texts, whose bytes ``limit`` bounds) and returns one
     array per field of ``result``. The returned frame has two struct columns: ``kept``, the
     columns named by ``keep`` (default: all), and ``found``, the result. Structs keep the
     names of extra input columns apart from those of the results.
@@ -50,7 +51,7 @@ def annotate(df: DataFrame, inputs: list[Column], result: StructType,
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = prepare()
         for batch in batches:
-            for start, stop in slices(byte_sizes(batch.column(1))):
+            for start, stop in slices(byte_sizes(batch.column(1)), limit):
                 part = batch.slice(start, stop - start)
                 fields = find(*part.columns[1:])
                 found = pa.StructArray.from_arrays(fields, names=result.fieldNames())
