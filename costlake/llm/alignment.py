@@ -23,12 +23,14 @@ from pyspark.sql import types as T
 
 from costlake.llm.batches import annotate, lists
 from costlake.llm.pieces import MODEL_FILE, SPACE, spread
-from costlake.llm.stretches import BATCH_BYTES, BYTE_FILE, ByteTokenizer, Stretches, split_stretches, tokenizer_path
+from costlake.llm.stretches import BYTE_FILE, ByteTokenizer, Stretches, split_stretches, tokenizer_path
 from costlake.session import snapshot_path, work_dir, write_snapshot
 from costlake.sources.tables import read_table
 
 #: Pair counts that are sent to the executors at once, 16 bytes each; more are sent in turns.
 PAIRS_AT_ONCE = 4_000_000
+#: Text that is aligned at once. More shares more words but takes more memory.
+BATCH_BYTES = 1 << 20
 
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 ALIGNED = T.StructType([*[T.StructField(c, T.LongType()) for c in MEASURES], T.StructField("groups_sha256", T.StringType()),

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from costlake.llm.batches import annotate, if_small, lists
 from costlake.llm.pieces import spread
-from costlake.llm.stretches import BATCH_BYTES, BYTE_FILE, ByteTokenizer, split_stretches, tokenizer_path
+from costlake.llm.stretches import BYTE_FILE, ByteTokenizer, split_stretches, tokenizer_path
 from costlake.session import ship_package, snapshot_path, write_snapshot
 from costlake.sources.tables import read_table
 
@@ -30,6 +30,8 @@ from costlake.sources.tables import read_table
 SEQUENCE, END_ID = 1024, 2
 #: Pieces that one group packs, groups that merge in a round, and bins that a group hands on.
 GROUP, MERGED, CARRIED = 20_000, 8, 64
+#: Text that is encoded at once. More shares more words but takes more memory.
+BATCH_BYTES = 3 << 20
 
 PIECES = T.StructType([T.StructField("length", T.ArrayType(T.IntegerType())), T.StructField("ids_crc32", T.ArrayType(T.LongType()))])
 

@@ -19,8 +19,6 @@ import tiktoken
 from costlake.llm.pieces import spread
 from costlake.llm.words import span_keys, text_bytes
 
-#: Text that shares its distinct stretches.
-BATCH_BYTES = 12 << 20
 BYTE_FILE = "byte_bpe_50k.json"
 #: How the byte-level tokenizer splits text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
