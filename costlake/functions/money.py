@@ -37,6 +37,12 @@ def strict_money(c: Column | str, scale: int = 1) -> Column:
     return to_cents(strict_text(c), scale)
 
 
+def published_money(c: Column | str, scale: int = 1) -> Column:
+    """The amount when the text without ',', 'HK$' and '$' is a plain decimal number, else NULL. White space
+    inside the number makes it NULL too."""
+    return to_cents(utrim(F.regexp_replace(utrim(c), r"HK\$|[,$]", "")), scale)
+
+
 _LENIENT = r"(?s)^.*?(?:HK\$|\$)?\s*([0-9][0-9,]*(?:\.[0-9]+)?)(.*)$"
 
 

@@ -1,12 +1,18 @@
 """Basic text expressions shared by the standardizing jobs.
 
-All are native Spark expressions so they stay inside whole-stage code generation.
+All but the decoding of HTML entities are native Spark expressions, so they stay inside whole-stage
+code generation.
 """
 
 from __future__ import annotations
 
+import html
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # The publishers' missing-value tokens, compared exactly (case-sensitive) after trimming.
 MISSING_TOKENS = ["N.A.", "N/A", "NA", "n.a.", "n/a", "NIL", "Nil", "nil",
@@ -92,19 +98,26 @@ def unescape(c: Column) -> Column:
     return c
 
 
-def text_lines(html: Column) -> Column:
+@pandas_udf(StringType())
+def decode_entities(text: pd.Series) -> pd.Series:
+    """Text with all HTML entities decoded, named and numbered ones."""
+    return text.map(html.unescape, na_action="ignore")
+
+
+def text_lines(page: Column) -> Column:
     """The non-blank lines of a page's text, each tag ending a line."""
-    lines = F.transform(F.split(F.regexp_replace(html, "<[^>]*>", "\n"), "\n"), lambda line: utrim(unescape(line)))
+    lines = F.transform(F.split(decode_entities(F.regexp_replace(page, "<[^>]*>", "\n")), "\n"), utrim)
     return F.filter(lines, lambda line: line != "")
 
 
 def labelled_value(lines: Column, label: str) -> Column:
     """What follows ``label`` and a colon: the rest of that line or, if the line ends there, the next
-    line. The colon may start a line of its own. NULL without the label."""
+    line, unless that is a label itself. A colon may start a line of its own. NULL without the label."""
     names = F.transform(lines, lambda line: F.lower(utrim(F.substring_index(line, ":", 1))))
     at = F.array_position(names, label.lower()).cast("int")  # counted from 1, so this is the next line's index
-    line, following = F.get(lines, at - 1), F.get(lines, at)
-    after = F.when(line.contains(":"), line).otherwise(following)
-    next_line = F.when(line.contains(":"), following).otherwise(F.get(lines, at + 1))
-    value = utrim(F.substring(after, F.instr(after, ":") + 1, F.length(after)))
-    return F.when(at > 0, F.when(value != "", value).otherwise(next_line))
+    with_colon = F.get(lines, at - 1).contains(":")
+    last = F.when(with_colon, at - 1).otherwise(at)  # the line that holds the colon
+    value = utrim(F.regexp_replace(F.get(lines, last), "^[^:]*:", ""))
+    following = F.get(lines, last + 1)
+    is_label = following.contains(":") | F.coalesce(F.get(lines, last + 2).startswith(":"), F.lit(False))
+    return F.when(at > 0, F.when(value != "", value).when(~is_label, following))

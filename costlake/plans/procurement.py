@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from costlake.functions import dates, labels, money, text
 from costlake.operators import merge
-from costlake.session import snapshot_path, write_snapshot
+from costlake.session import ship_package, snapshot_path, write_snapshot
 from costlake.sources import pages as P
 from costlake.sources import tables
 from costlake.sources.registry import registry_records, responses
@@ -197,7 +197,7 @@ def positional_award_rows(pages: DataFrame) -> DataFrame:
     df = rows.select("url", "fetched_at", text.utrim(F.get("cells", 0)).alias("tender_ref"),
                      F.get("cells", 2).alias("raw_date"),
                      text.utrim(F.get("cells", 3)).alias("contractor_name"),
-                     money.strict_money(F.get("cells", 5), 1_000_000).cast("double").alias("contract_value"),
+                     money.published_money(F.get("cells", 5), 1_000_000).cast("double").alias("contract_value"),
                      _ord("page_id", "table_idx", "row_idx").alias("_ord"))
     df = _iso(df, "raw_date", "award_date")
     return _award_frame(df.where(~text.is_blank_or_dash("contractor_name")), "hyd", F.col("url"))
@@ -209,7 +209,7 @@ def listing_rows(pages: DataFrame) -> DataFrame:
         (F.col("table_idx") == 0) & (F.col("row_idx") > 0) & (F.size("cells") >= 3))
     cell0 = F.get("cells", 0)
     reference = text.labelled_value(F.array(cell0), "Contract No.")
-    token = F.coalesce(F.get(F.split(reference, "[^A-Za-z0-9/]"), 0), F.lit(""))
+    token = F.coalesce(F.get(F.split(reference, r"(?U)\s"), 0), F.lit(""))
     listing = rows.select(
         F.when(token != "", token).otherwise(cell0).alias("tender_ref"),
         F.get("cells", 2).alias("raw_date"), F.col("href").alias("detail_url"), "fetched_at",
@@ -219,13 +219,14 @@ def listing_rows(pages: DataFrame) -> DataFrame:
 
 def detail_rows(pages: DataFrame) -> DataFrame:
     """Contractor and awarded sum of each civil engineering detail page."""
+    ship_package(pages.sparkSession)
     details = pages.where((F.col("source") == "cedd") & ~F.lower("body").contains("<table")).select(
         F.col("url").alias("detail_url"), text.text_lines(F.col("body")).alias("lines"))
     amount = text.labelled_value(F.col("lines"), "Awarded Sum (million)")
     number = F.when(amount.startswith("HK$"), F.substring_index(text.utrim(F.replace(amount, F.lit("HK$"), F.lit(""))), " ", 1))
     return details.select(
         "detail_url", text.labelled_value(F.col("lines"), "Contractor").alias("contractor_name"),
-        money.strict_money(number, 1_000_000).cast("double").alias("contract_value"))
+        money.published_money(number, 1_000_000).cast("double").alias("contract_value"))
 
 
 def join_details(listing: DataFrame, details: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -249,7 +250,7 @@ def inline_award_rows(pages: DataFrame) -> DataFrame:
     r = F.col("record")
     df = recs.select("url", "fetched_at", r["tenderReference"].alias("tender_ref"),
                      r["awardDate"].alias("award_date"), r["contractorName"].alias("contractor_name"),
-                     money.strict_money(r["amount"]).cast("double").alias("contract_value"),
+                     money.published_money(r["amount"]).cast("double").alias("contract_value"),
                      _ord("page_id", "pos").alias("_ord"))
     return _award_frame(df.where(~text.is_blank_or_dash("contractor_name")), "archsd", F.col("url"))
 
@@ -259,7 +260,7 @@ def supply_award_rows(lines: DataFrame) -> DataFrame:
     df = lines.where(_nonblank(F.col("contractors"))).select(
         text.utrim("tender_reference").alias("tender_ref"), "award_date",
         text.utrim("contractors").alias("contractor_name"),
-        money.strict_money("amount").cast("double").alias("contract_value"),
+        money.published_money("amount").cast("double").alias("contract_value"),
         F.col("file_name"), F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
         F.struct(F.col("line_id")).alias("_ord"))
     df = _iso(df.withColumnRenamed("award_date", "raw_date"), "raw_date", "award_date")

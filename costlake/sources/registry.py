@@ -7,7 +7,7 @@ native ``from_json``; bodies that fit none of the shapes are rejects.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.functions.text import blank_to_null
@@ -31,13 +31,24 @@ def responses(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, root, "registry_responses", ["response_id", "query", "fetched_at", "body"])
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json(body: Column) -> Column:
+    """Whether the whole text is one JSON value. Parsers stop behind a value, so text that follows it is only
+    noticed inside brackets; two kinds of them leave no text that could close both."""
+    item = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _STRICT)
+    member = F.from_json(F.concat(F.lit('{"value":'), body, F.lit("}")), "struct<value:string>", _STRICT)
+    return F.coalesce((F.size(item) == 1) & member["value"].isNotNull(), F.lit(False))
+
+
 def with_record_list(df: DataFrame) -> DataFrame:
     """Add ``records`` (the list of record maps, NULL when unreadable)."""
     body = F.regexp_replace("body", r"^\s+", "")
     as_list = F.from_json(F.col("body"), _LIST)
     env = F.from_json(F.col("body"), _ENVELOPE)
-    records = (F.when(body.startswith("["), as_list)
-               .when(body.startswith("{"), F.coalesce(env["data"], env["results"])))
+    records = F.when(is_json(F.col("body")), F.when(body.startswith("["), as_list)
+                     .when(body.startswith("{"), F.coalesce(env["data"], env["results"])))
     return df.withColumn("records", records)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from costlake.plans import links, procurement
 from costlake.session import work_dir
 from costlake.sources import pages as P
+from costlake.sources import registry
 
 TS = dt.datetime(2026, 1, 5, 9, 0, 0)
 
@@ -122,3 +123,33 @@ def test_awards_with_a_page_of_their_own_are_refreshed(spark):
     got = sorted((r.source_url[-1], r.tender_ref, r.award_date, r.contractor_name, r.contract_value) for r in out.collect())
     assert got == [("1", "CV/0", "2025-03-07", "Acme Ltd", 1.5e6), ("2", "CV/2", "2025-03-08", "Zed Ltd", 2e6),
                    ("9", "CV/0", "2020-01-01", "Old Ltd", 9.0)]
+
+
+def test_contractor_of_a_detail_page(spark):
+    # Made-up pages: a value behind its label, on the next line or in a cell of its own, entities, and empty labels.
+    bodies = {"<p>Contractor : Acme&nbsp;&amp; Sons&#039; Ltd </p><p>Awarded Sum (million) : HK$ 1,001.5</p>": ("Acme\xa0& Sons' Ltd", 1001.5e6),
+              "<td>Contractor :</td><td>Zed Ltd</td><td>Awarded Sum (million) :</td><td>HK$ 2</td>": ("Zed Ltd", 2e6),
+              "<td>Contractor</td><td>: Why Ltd</td>": ("Why Ltd", None),
+              "<p>Contractor : </p><p>Awarded Sum (million) : HK$ 773.40</p>": (None, 773.4e6),
+              "<td>Contractor</td><td>:</td><td>Awarded Sum (million)</td><td>: HK$ 3</td>": (None, 3e6),
+              "<p>Contractor :</p>": (None, None)}
+    pages = _pages(spark, [(f"https://c.example.org/{i}", "cedd", body) for i, body in enumerate(bodies)])
+    got = {int(r.detail_url[-1]): (r.contractor_name, r.contract_value) for r in procurement.detail_rows(pages).collect()}
+    assert got == dict(enumerate(bodies.values()))
+
+
+def test_amounts_with_inner_spaces_are_not_numbers(spark):
+    amounts = {"HK$1,200.50": 1200.5, " $ 3 ": 3.0, "1 200": None, "Not applicable": None, None: None}
+    lines = spark.createDataFrame([(i, "f.csv", "R/1", None, f"Firm {i}", a, "7-Mar-25") for i, a in enumerate(amounts)],
+                                  "line_id long, file_name string, tender_reference string, particulars string, contractors string, amount string, award_date string")
+    got = {r.contractor_name: r.contract_value for r in procurement.supply_award_rows(lines).collect()}
+    assert got == {f"Firm {i}": value for i, value in enumerate(amounts.values())}
+
+
+def test_registry_bodies_must_be_json_to_their_end(spark):
+    record = '{"Brn": "1"}'  # made up
+    good = [f"[{record}]", f' {{"data": [{record}]}} \n', f'{{"results": [{record}]}}']
+    bad = [f"[{record}] oops", f"[{record}], 2", f"[{record}] [2", f'[{record}], "b": 1', f"[{record}", "[{'Brn': '1'}]", "", None, '{"other": 1}', f"[{record}]}} {{"]
+    responses = spark.createDataFrame([(i, TS, b) for i, b in enumerate(good + bad)], "response_id long, fetched_at timestamp_ntz, body string")
+    assert sorted(r.response_id for r in registry.registry_records(responses).collect()) == [0, 1, 2]
+    assert sorted(r.response_id for r in registry.registry_rejects(responses).collect()) == list(range(3, 3 + len(bad)))
