@@ -45,7 +45,7 @@ def url_key(url: str) -> str:
     return f"{host}{port}){parts.path or '/'}{'?' + parts.query if parts.query else ''}"
 
 
-def record(page: int, url: str, date: str, payload: bytes, refers_to: int | None) -> bytes:
+def record(page: int | None, url: str, date: str, payload: bytes, refers_to: int | None) -> bytes:
     """A WARC record. A revisit keeps the HTTP header of the response but not its payload."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -54,7 +54,7 @@ def record(page: int, url: str, date: str, payload: bytes, refers_to: int | None
         f"WARC-Refers-To: <urn:page:{refers_to}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     # Percent signs stay, so that encoded addresses are not encoded again.
     address = quote(url, safe="%/:=&?~#+!$,;'@()*[]|")
-    header = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page}>",
+    header = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{'' if page is None else page}>",
               f"WARC-Date: {date}", f"WARC-Target-URI: {address}", f"WARC-Payload-Digest: sha1:{digest}", *revisit,
               "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     return "\r\n".join(header).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
@@ -70,7 +70,8 @@ def read_record(data: bytes) -> dict:
     digest, kind = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"]
     if kind == "response" and (len(rest) != size or base64.b32encode(hashlib.sha1(rest).digest()).decode() != digest):
         raise ValueError(f"damaged payload in record {fields['WARC-Record-ID']}")
-    page = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">")) if name in fields else None
+    number = lambda name: fields.get(name, "").removeprefix("<urn:page:").removesuffix(">")
+    page = lambda name: int(number(name)) if number(name) else None
     return {"url_key": url_key(fields["WARC-Target-URI"]), "captured_at": fields["WARC-Date"], "page_id": page("WARC-Record-ID"),
             "payload_bytes": size, "payload_digest": digest, "record_type": kind, "refers_to": page("WARC-Refers-To")}
 
@@ -96,16 +97,17 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     compared by digest alone, and only the small columns move."""
     digests = pages.select("page_id", F.sha1("html").alias("digest"), F.octet_length("html").alias("size")).where(F.col("size") >= REVISIT_BYTES)
     newest = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to")).checkpoint()
-    revisits = digests.join(newest, "digest").where("page_id != refers_to").select("page_id", "refers_to").distinct()
-    return pages.join(revisits, "page_id", "left")
+    revisits = digests.join(newest, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
+    return pages.withColumn("digest", F.sha1("html")).join(revisits, ["page_id", "digest"], "left")
 
 
 def write_archives(pages: DataFrame, folder: str, captured_at: F.Column | None = None) -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as gzipped WARC files and return their names.
 
     Each task writes one archive under a new name, so a repeated task cannot spoil the file of another.
-    Null addresses and pages count as empty, and repeated rows are written again. ``captured_at``
-    defaults to the time of the run.
+    Null addresses and pages count as empty, and repeated rows are written again. Pages that share an id are
+    compared by content like all others. Pages without an id are written in full, and nothing refers to them.
+    ``captured_at`` defaults to the time of the run.
     """
     ship_package(pages.sparkSession)
     date = F.date_format(captured_at if captured_at is not None else F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
@@ -149,7 +151,12 @@ _ARROW = pa.schema([(name, {"string": pa.string(), "long": pa.int64()}[kind]) fo
 
 
 def _order(entry: dict) -> tuple:
-    return entry["url_key"], entry["captured_at"], entry["page_id"]
+    return _key(entry["url_key"], entry["captured_at"], entry["page_id"])
+
+
+def _key(url: str, captured_at: str, page: int | None) -> tuple:
+    """Entries without a page come first, as Spark sorts them."""
+    return url, captured_at, -(1 << 63) if page is None else page
 
 
 def merge_sorted(runs: list[Iterator]) -> Iterator:
@@ -181,14 +188,17 @@ def merge_runs(runs: DataFrame) -> DataFrame:
     """
     ship_package(runs.sparkSession)
     key = ["url_key", "captured_at", "page_id"]
-    ranges = max(1, -(-runs.count() // RANGE_ENTRIES), int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    sample = sorted(tuple(r) for r in runs.select(*key).orderBy(F.xxhash64(*key)).limit(CUT_SAMPLE).collect())
+    count = runs.count()
+    ranges = max(1, -(-count // RANGE_ENTRIES), int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # About CUT_SAMPLE keys leave the tasks, however many there are.
+    chosen = F.pmod(F.xxhash64("archive", "offset"), F.lit(max(1, count // CUT_SAMPLE))) == 0
+    sample = sorted(_key(*r) for r in runs.where(chosen).select(*key).collect())
     cuts = sorted({sample[len(sample) * i // ranges] for i in range(1, ranges)}) if sample else []
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from bisect import bisect_right
         for batch in batches:
-            keys = list(zip(*(batch.column(batch.schema.get_field_index(c)).to_pylist() for c in key)))
+            keys = list(map(_key, *(batch.column(batch.schema.get_field_index(c)).to_pylist() for c in key)))
             names = batch.column(batch.schema.get_field_index("archive")).to_pylist()
             places = [bisect_right(cuts, k) for k in keys]
             edges = [i for i in range(len(keys)) if not i or (places[i], names[i]) != (places[i - 1], names[i - 1])] + [len(keys)]

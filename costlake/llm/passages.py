@@ -52,8 +52,8 @@ def window_phrases(words: Words, window: int = WINDOW, phrase: int = PHRASE) ->
 
 
 def recurring_phrases(documents: DataFrame) -> DataFrame:
-    """``documents``: ``shard``, ``id`` and ``text``. Returns, for each phrase that occurs in several of them,
-    one place (``id`` and word number) in each shard that has it."""
+    """``documents``: ``shard``, ``id``, ``text`` and ``content``, which tells rows apart that share an id. Returns, for each
+    phrase that occurs in several of them, one place (``content`` and word number) in each shard that has it."""
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, stop in slices(byte_sizes(batch.column(2))):
@@ -74,9 +74,9 @@ def recurring_phrases(documents: DataFrame) -> DataFrame:
                 np.minimum.at(low, group, row)
                 np.maximum.at(high, group, row)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(key[new].view(np.int64)), pa.array(shard[new]), part.column(1).take(pa.array(row[new])),
+                    pa.array(key[new].view(np.int64)), pa.array(shard[new]), part.column(1).take(pa.array(row[new])), part.column(3).take(pa.array(row[new])),
                     pa.array((place - words.first[row])[new].astype(np.int32)), pa.array((low < high)[group[new]])],
-                    names=["phrase", "shard", "id", "place", "shared"])
+                    names=["phrase", "shard", "id", "content", "place", "shared"])
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, ("phrase",)):
@@ -84,10 +84,10 @@ def recurring_phrases(documents: DataFrame) -> DataFrame:
             shared, identifier = rows.column("shared").to_numpy().astype(np.int64), rows.column("id").to_numpy()
             several = np.maximum.reduceat(identifier, edges[:-1]) > np.minimum.reduceat(identifier, edges[:-1])
             wanted = np.repeat(several | (np.maximum.reduceat(shared, edges[:-1]) > 0), np.diff(edges))
-            yield from rows.select(["shard", "id", "place"]).filter(pa.array(wanted)).to_batches()
+            yield from rows.select(["shard", "content", "place"]).filter(pa.array(wanted)).to_batches()
 
-    picked = documents.select("shard", "id", "text").mapInArrow(pick, "phrase long, shard int, id long, place int, shared boolean")
-    return picked.repartition("phrase").sortWithinPartitions("phrase").mapInArrow(repeated, "shard int, id long, place int")
+    picked = documents.select("shard", "id", "text", "content").mapInArrow(pick, "phrase long, shard int, id long, content long, place int, shared boolean")
+    return picked.repartition("phrase").sortWithinPartitions("phrase").mapInArrow(repeated, "shard int, content long, place int")
 
 
 def spelled(sequence: np.ndarray) -> str:
@@ -118,20 +118,20 @@ def phrase_places(sequence: np.ndarray, places: np.ndarray, size: int) -> np.nda
 
 
 def repeated_windows(documents: pa.Table, phrases: pa.Table) -> pa.Table:
-    """The windows of a shard that hold a recurring phrase, by key, document and word number.
+    """The windows of a shard that hold a recurring phrase, by key, document (``id`` and ``content``) and word number.
 
     A window that several documents of the shard share is settled here for all but the first of them:
     those rows have no key.
     """
-    names = ["window", "id", "place"]
-    empty = pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int32())], names=names)
+    names = ["window", "id", "content", "place"]
+    empty = pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.int32())], names=names)
     if not phrases.num_rows or not documents.num_rows:
         return empty
-    documents = documents.sort_by("id")
-    identifier = documents.column("id").to_numpy()
+    documents = documents.sort_by("content")
+    identifier, content = (documents.column(c).to_numpy() for c in ("id", "content"))
     words = split_words(documents.column("text").combine_chunks(), NOT_SPACE)
     _, sequence = np.unique(words.key, return_inverse=True)
-    row = np.searchsorted(identifier, phrases.column("id").to_numpy())
+    row = np.searchsorted(content, phrases.column("content").to_numpy())
     hit = phrase_places(sequence, words.first[row] + phrases.column("place").to_numpy(), PHRASE)
     start, phrase, _ = window_phrases(words)
     start = start[hit[phrase]]
@@ -143,34 +143,34 @@ def repeated_windows(documents: pa.Table, phrases: pa.Table) -> pa.Table:
     owner = identifier[words.row[start]]
     edges = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
     later = owner > np.repeat(np.minimum.reduceat(owner, edges), np.diff(np.append(edges, len(key))))
-    return pa.table([pa.array(key.view(np.int64), mask=later), pa.array(owner),
+    return pa.table([pa.array(key.view(np.int64), mask=later), pa.array(owner), pa.array(content[words.row[start]]),
                      pa.array((start - words.first[words.row[start]]).astype(np.int32))], names=names)
 
 
 def later_windows(found: DataFrame) -> DataFrame:
     """Of all windows that ``repeated_windows`` found, the words of those that a document with a smaller id
-    holds too: ``id`` and ``spans``, the first and one-past-last word numbers in turn."""
+    holds too: ``id``, ``content`` and ``spans``, the first and one-past-last word numbers in turn."""
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, ("window",)):
             edges = np.concatenate([[0], changes(rows, ("window",)), [rows.num_rows]])
             owner = rows.column("id").to_numpy()
             later = owner > np.repeat(np.minimum.reduceat(owner, edges[:-1]), np.diff(edges))
-            yield from rows.select(["id", "place"]).filter(pa.array(later)).to_batches()
+            yield from rows.select(["id", "content", "place"]).filter(pa.array(later)).to_batches()
 
-    open_ = found.where("window is not null").repartition("window").sortWithinPartitions("window").mapInArrow(judge, "id long, place int")
-    settled = found.where("window is null").select("id", "place")
-    places = open_.unionByName(settled).groupBy("id").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    open_ = found.where("window is not null").repartition("window").sortWithinPartitions("window").mapInArrow(judge, "id long, content long, place int")
+    settled = found.where("window is null").select("id", "content", "place")
+    places = open_.unionByName(settled).groupBy("id", "content").agg(F.sort_array(F.collect_set("place")).alias("places"))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.column(1).flatten().to_numpy().astype(np.int64)
-            row = np.repeat(np.arange(batch.num_rows), np.diff(batch.column(1).offsets.to_numpy()))
+            place = batch.column(2).flatten().to_numpy().astype(np.int64)
+            row = np.repeat(np.arange(batch.num_rows), np.diff(batch.column(2).offsets.to_numpy()))
             new = np.concatenate([[True], (row[1:] != row[:-1]) | (place[1:] > place[:-1] + WINDOW)])[:len(place)]
             last = np.append(new[1:], True)[:len(place)]
             spans = np.stack([place[new], place[last] + WINDOW], axis=1).reshape(-1).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists(pa.array(spans), 2 * np.bincount(row[new], minlength=batch.num_rows))],
-                                             names=["id", "spans"])
-    return places.mapInArrow(merge, "id long, spans array<int>")
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists(pa.array(spans), 2 * np.bincount(row[new], minlength=batch.num_rows))],
+                                             names=["id", "content", "spans"])
+    return places.mapInArrow(merge, "id long, content long, spans array<int>")
 
 
 def remove_repeats(documents: DataFrame, identifier: str = "doc_id", text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -185,22 +185,26 @@ def remove_repeats(documents: DataFrame, identifier: str = "doc_id", text: str =
     spark = documents.sparkSession
     ship_package(spark)
     work_dir(spark)  # checkpoints below
-    texts = documents.select(F.col(identifier).alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
-    copies = texts.select("id", F.md5("text").alias("content"), F.octet_length("text").alias("size")).checkpoint()
-    first = copies.groupBy("content").agg(F.min("id").alias("first"))
-    copied = copies.join(first, "content").where("id > first").select("id").distinct().checkpoint()
+    # Rows that share an id are told apart by a hash of their content.
+    number = F.col(identifier).cast("long")
+    texts = documents.select(number.alias("id"), F.col(text).alias("text"), F.xxhash64(number, text).alias("content")).where("id is not null and text is not null")
+    copies = texts.select("id", "content", F.md5("text").alias("digest"), F.octet_length("text").alias("size")).checkpoint()
+    first = copies.groupBy("digest").agg(F.min("id").alias("first"))
+    copied = copies.join(first, "digest").where("id > first").select("id", "content").distinct().checkpoint()
     shards = 1 + (copies.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES
 
     # A later copy of a whole text adds no window, and all of its windows are repeated.
-    originals = texts.join(if_small(copied), "id", "left_anti").withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-    originals = originals.select("shard", "id", "text")
+    originals = texts.join(if_small(copied), ["id", "content"], "left_anti").withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
+    originals = originals.select("shard", "id", "text", "content")
     phrases = recurring_phrases(originals)
-    found = originals.groupBy("shard").cogroup(phrases.groupBy("shard")).applyInArrow(repeated_windows, "window long, id long, place int").checkpoint()
+    found = originals.groupBy("shard").cogroup(phrases.groupBy("shard")).applyInArrow(repeated_windows, "window long, id long, content long, place int").checkpoint()
     everything = F.array(F.lit(0), F.lit(-1))  # of a copy, if it is as long as a window
-    removed = later_windows(found).unionByName(copied.select("id", everything.alias("spans"))).toDF("_id", "_spans").checkpoint()
-    numbers = removed.agg(F.sum(F.size("_spans"))).first()[0] or 0
+    # These names are longer than any of the document's own columns.
+    ids, contents, spans = (f"{name}{'_' * max(map(len, documents.columns))}" for name in ("id", "content", "spans"))
+    removed = later_windows(found).unionByName(copied.select("id", "content", everything.alias("spans"))).toDF(ids, contents, spans).checkpoint()
+    numbers = removed.agg(F.sum(F.size(spans))).first()[0] or 0
     removed = F.broadcast(removed) if numbers <= 4 * BROADCAST_ROWS else removed
-    joined = documents.join(removed, documents[identifier] == removed["_id"], "left")
+    joined = documents.join(removed, (number == F.col(ids)) & (F.xxhash64(number, text) == F.col(contents)), "left")
 
     def prepare():
         def find(column: pa.Array, spans: pa.Array) -> list[pa.Array]:
@@ -217,7 +221,7 @@ def remove_repeats(documents: DataFrame, identifier: str = "doc_id", text: str =
             rest = np.bincount(words.row[left], minlength=len(count))
             return [pa.array(count), pa.array(count - rest), joined_words(words, np.flatnonzero(left), rest).cast(pa.string())]
         return find
-    return annotate(joined, [joined[text], joined["_spans"]], CLEANED, prepare, keep or documents.columns)
+    return annotate(joined, [joined[text], joined[spans]], CLEANED, prepare, keep or documents.columns)
 
 
 def joined_words(words: Words, chosen: np.ndarray, per_row: np.ndarray) -> pa.Array:

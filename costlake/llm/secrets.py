@@ -37,7 +37,8 @@ LINE_BREAK = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[ \t]*")
 BASE64_LINES = re.compile(rf"[A-Za-z0-9+/]{{60,}}(?:{LINE_BREAK.pattern}[A-Za-z0-9+/]+)*={{0,2}}")
 OPENSSH_NAME = b"openssh-key-v1\0"
 HEX_KEY = re.compile(r"(?:[0-9A-Fa-f]{2}){40,}")
-SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+#: The first part of a signed token, whole, with the two parts behind it. The header in it starts with ``eyJ``.
+TOKEN_PARTS = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]++(?=\.[A-Za-z0-9_-]++\.([A-Za-z0-9_-]*+))")
 
 SPANS = T.StructType([T.StructField("spans", T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])))])
@@ -153,6 +154,16 @@ def _private_keys(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
             i += 1
 
 
+def _token_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of whatever has the form of a signed token; its header has 11 characters or more."""
+    end = 0
+    for m in TOKEN_PARTS.finditer(text):
+        start = text.find("eyJ", max(m.start(), end), m.end())
+        if 0 <= start <= m.end() - 11:
+            end = m.end(1)
+            yield start, end
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end (in characters) of every secret, by start and then by kind."""
     return sorted(_spans(text), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
@@ -173,7 +184,7 @@ def _spans(text: str) -> Iterator[tuple[str, int, int]]:
         if m[0][:2] in ("30", "6f", "6F") and is_private_key(bytes.fromhex(m[0])):
             yield "private_key", *m.span()
     if "eyJ" in text:
-        yield from (("signed_token", *m.span()) for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0]))
+        yield from (("signed_token", *span) for span in _token_spans(text) if is_signed_token(text[slice(*span)]))
 
 
 def mask(text: str) -> str:

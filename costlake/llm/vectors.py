@@ -78,8 +78,9 @@ def sign_vectors(vectors: DataFrame, bits: int, bands: int) -> DataFrame:
                 rows = np.flatnonzero(dimensions == dimension)
                 unit, _ = unit_vectors(column.take(pa.array(rows)))
                 key, factors[rows] = encode(unit, bits, bands)
-                # Vectors of other lengths never meet.
-                keys[rows] = mix((key << 6 | np.arange(bands) % 64).astype(np.uint64) ^ np.uint64(int(dimension) << 54)).view(np.int64)
+                # Neither different bands nor vectors of other lengths meet.
+                apart = mix(np.arange(bands).astype(np.uint64) + np.uint64(int(dimension) << 32))
+                keys[rows] = mix(key.astype(np.uint64) ^ apart).view(np.int64)
             return [lists(pa.array(keys.reshape(-1)), np.full(len(column), bands)), pa.array(factors)]
         return find
 
@@ -90,13 +91,14 @@ def sign_vectors(vectors: DataFrame, bits: int, bands: int) -> DataFrame:
 
 
 def link_vectors(signed: DataFrame, cosine: float = COSINE) -> DataFrame:
-    """All pairs at or above ``cosine`` that share a band, as counts and connections.
+    """All pairs at or above ``cosine`` that share a band, as counts and connections. ``signed`` holds distinct
+    vectors, each with the number of its ``copies``.
 
-    Returns rows of two kinds: ``id`` and ``links``, vectors linked to it in some bucket, and ``id`` and
+    Returns rows of two kinds: ``id`` and ``links``, vectors linked to it in some bucket, copies included, and ``id`` and
     ``other``, links enough to connect what the bucket connects. A pair counts in its first band only.
     """
     def compare(rows: pa.Table, pairs: Iterator) -> pa.RecordBatch:
-        identifier, factor = (rows.column(c).to_numpy() for c in ("id", "factor"))
+        identifier, factor, copies = (rows.column(c).to_numpy() for c in ("id", "factor", "copies"))
         vectors = rows.column("vector").combine_chunks()
         bands = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
         band = rows.column("band").to_numpy()
@@ -122,7 +124,7 @@ def link_vectors(signed: DataFrame, cosine: float = COSINE) -> DataFrame:
                 first_of.append(a[new])
                 second_of.append(b[new])
         first, second = np.concatenate(first_of), np.concatenate(second_of)
-        links = np.bincount(np.concatenate([first, second]), minlength=rows.num_rows)
+        links = np.bincount(np.concatenate([first, second]), np.concatenate([copies[second], copies[first]]), rows.num_rows).astype(np.int64)
         tree = spanning_pairs(rows.num_rows, first, second, np.zeros(len(first)))
         counted = np.flatnonzero(links)
         other = pa.array(np.concatenate([np.zeros(len(counted), np.int64), identifier[second[tree]]]),
@@ -131,7 +133,7 @@ def link_vectors(signed: DataFrame, cosine: float = COSINE) -> DataFrame:
             pa.array(np.concatenate([identifier[counted], identifier[first[tree]]])), other,
             pa.array(np.concatenate([links[counted], np.zeros(len(tree), np.int64)]))], names=LINKS.fieldNames())
 
-    members = signed.select("id", "vector", "factor", "bands", F.posexplode("bands").alias("band", "bucket"))
+    members = signed.select("id", "vector", "copies", "factor", "bands", F.posexplode("bands").alias("band", "bucket"))
     return compare_buckets(place_members(members), LINKS, compare)
 
 
@@ -141,18 +143,22 @@ def near_duplicate_vectors(vectors: DataFrame, identifier: str = "vec_id", vecto
     ``n_links`` counts the other vectors at or above ``cosine``, ``component_id`` is the smallest id that
     links reach, and that vector is the one to keep. Vectors that are null, empty or zero or hold
     null or non-finite numbers are linked to nothing, as are vectors of different lengths. Ids are
-    whole numbers and should be unique; rows without one are left out.
+    whole numbers and should be unique; rows without one are left out. Equal vectors are compared once.
     """
     work_dir(vectors.sparkSession)  # checkpoints below
     given = vectors.select(F.col(identifier).alias("id"), F.col(vector).alias("vector")).where("id is not null")
-    signed = sign_vectors(given, *plan_bands(given.count(), cosine))
+    distinct = given.where("vector is not null").groupBy("vector").agg(F.min("id").alias("id"), F.count("id").alias("copies"))
+    signed = sign_vectors(distinct, *plan_bands(given.count(), cosine)).checkpoint()
     links = link_vectors(signed, cosine).checkpoint()
     counts = links.where("links > 0").groupBy("id").agg(F.sum("links").alias("n_links"))
     edges = links.where("other is not null").select(F.col("id").alias("src"), F.col("other").alias("dst"))
-    components = connected_components(given.select(F.col("id").alias("node")), edges)
-    return (given.select("id").join(components, F.col("id") == F.col("node")).join(counts, "id", "left")
-            .select("id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), F.col("component").alias("component_id"),
-                    (F.col("id") == F.col("component")).alias("kept")))
+    components = connected_components(signed.select(F.col("id").alias("node")), edges)
+    found = (signed.where("copies > 1").select("vector", F.col("id").alias("first"), "copies"))
+    named = given.join(found, "vector", "left").select("id", F.coalesce("first", "id").alias("node"), F.coalesce("copies", F.lit(1)).alias("copies"))
+    component = F.coalesce("component", "id")  # vectors without a direction have none
+    return (named.join(components, "node", "left").join(counts.withColumnRenamed("id", "node"), "node", "left")
+            .select("id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), component.alias("component_id"),
+                    (F.col("id") == component).alias("kept")))
 
 
 def vector_report(spark: SparkSession, root: str) -> DataFrame:
