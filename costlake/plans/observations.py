@@ -181,7 +181,8 @@ def read_xml_observations(spark: SparkSession, root: str) -> DataFrame:
     return xml_observations(files).drop("path")
 
 
-def xml_codelist(files: DataFrame) -> DataFrame:
+def codelist_entries(files: DataFrame) -> DataFrame:
+    """Every entry of every code list, with its place ``ord``."""
     items = FS.read_xml_items(files, "metadata")
     f = F.col("fields")
     code = f["CLASS_CODE"]
@@ -191,16 +192,24 @@ def xml_codelist(files: DataFrame) -> DataFrame:
     rest = F.when(has_unit, F.regexp_extract(desc, rx, 1)).otherwise(desc)
     unit = utrim(F.regexp_extract(desc, rx, 2))
     picked = items.where((f["CLASS_VAR"] == "item_p") & (utrim(code) != "") & (utrim(desc) != ""))
-    entries = picked.select(
+    return picked.select(
         parent_dir("path").alias("dir"), code.alias("code"),
         F.regexp_replace(rest, r"[\s,]+$", "").alias("name"),
         F.when(has_unit & (unit != ""), unit).alias("unit"),
         F.struct("path", "pos").alias("ord"))
+
+
+def last_entries(entries: DataFrame) -> DataFrame:
+    """One name and unit per directory and code: those of the last entry."""
     return (entries.groupBy("dir", "code")
             .agg(F.max_by(F.struct("name", "unit"), "ord").alias("e"))
             .select("dir", "code", F.col("e.name").alias("name"), F.col("e.unit").alias("unit")))
 
 
+def xml_codelist(files: DataFrame) -> DataFrame:
+    return last_entries(codelist_entries(files))
+
+
 def read_xml_codelist(spark: SparkSession, root: str) -> DataFrame:
     """Code, name and unit per directory from XML metadata files (last duplicate wins)."""
     return xml_codelist(FS.release_files(spark, root).select("file_id", "path", "content"))
@@ -229,14 +238,18 @@ def join_codelist(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def observations(files: DataFrame) -> DataFrame:
-    """Union of the XML, price-layout and generic observations of ``files``."""
+def grid_observations(files: DataFrame) -> DataFrame:
+    """Union of the price-layout and generic observations of ``files``."""
     pruned = G.prune_empty(FS.read_grids(files))
     prices = G.price_observations(pruned)
     generic = G.generic_observations(pruned, prices)
+    return prices.select(*OBS_COLUMNS).unionByName(generic.select(*OBS_COLUMNS))
+
+
+def observations(files: DataFrame) -> DataFrame:
+    """Union of the XML, price-layout and generic observations of ``files``."""
     xml = name_by_codelist(xml_observations(files), xml_codelist(files))
-    return (xml.select(*OBS_COLUMNS).unionByName(prices.select(*OBS_COLUMNS))
-            .unionByName(generic.select(*OBS_COLUMNS)))
+    return xml.select(*OBS_COLUMNS).unionByName(grid_observations(files))
 
 
 def dedupe(obs: DataFrame, keys: list[str] | None = None) -> DataFrame:
