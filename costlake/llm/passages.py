@@ -53,7 +53,7 @@ def window_phrases(words: Words, window: int = WINDOW, phrase: int = PHRASE) ->
 
 def recurring_phrases(documents: DataFrame) -> DataFrame:
     """``documents``: ``shard``, ``id``, ``text`` and ``content``, which tells rows apart that share an id. Returns, for each
-    phrase that occurs in several of them, one place (``content`` and word number) in each shard that has it."""
+    phrase that occurs in several of them, one place (``id``, ``content`` and word number) in each shard that has it."""
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, stop in slices(byte_sizes(batch.column(2))):
@@ -84,10 +84,10 @@ def recurring_phrases(documents: DataFrame) -> DataFrame:
             shared, identifier = rows.column("shared").to_numpy().astype(np.int64), rows.column("id").to_numpy()
             several = np.maximum.reduceat(identifier, edges[:-1]) > np.minimum.reduceat(identifier, edges[:-1])
             wanted = np.repeat(several | (np.maximum.reduceat(shared, edges[:-1]) > 0), np.diff(edges))
-            yield from rows.select(["shard", "content", "place"]).filter(pa.array(wanted)).to_batches()
+            yield from rows.select(["shard", "id", "content", "place"]).filter(pa.array(wanted)).to_batches()
 
     picked = documents.select("shard", "id", "text", "content").mapInArrow(pick, "phrase long, shard int, id long, content long, place int, shared boolean")
-    return picked.repartition("phrase").sortWithinPartitions("phrase").mapInArrow(repeated, "shard int, content long, place int")
+    return picked.repartition("phrase").sortWithinPartitions("phrase").mapInArrow(repeated, "shard int, id long, content long, place int")
 
 
 def spelled(sequence: np.ndarray) -> str:
@@ -117,6 +117,11 @@ def phrase_places(sequence: np.ndarray, places: np.ndarray, size: int) -> np.nda
     return hit
 
 
+def row_keys(rows: pa.Table) -> np.ndarray:
+    """The id of each row or, where several rows share it, a hash. ``content`` is 0 for all other rows."""
+    return rows.column("id").to_numpy() ^ rows.column("content").to_numpy()
+
+
 def repeated_windows(documents: pa.Table, phrases: pa.Table) -> pa.Table:
     """The windows of a shard that hold a recurring phrase, by key, document (``id`` and ``content``) and word number.
 
@@ -127,11 +132,12 @@ def repeated_windows(documents: pa.Table, phrases: pa.Table) -> pa.Table:
     empty = pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.int32())], names=names)
     if not phrases.num_rows or not documents.num_rows:
         return empty
-    documents = documents.sort_by("content")
+    key = row_keys(documents)
+    documents, key = documents.take(np.argsort(key, kind="stable")), np.sort(key)
     identifier, content = (documents.column(c).to_numpy() for c in ("id", "content"))
     words = split_words(documents.column("text").combine_chunks(), NOT_SPACE)
     _, sequence = np.unique(words.key, return_inverse=True)
-    row = np.searchsorted(content, phrases.column("content").to_numpy())
+    row = np.searchsorted(key, row_keys(phrases))
     hit = phrase_places(sequence, words.first[row] + phrases.column("place").to_numpy(), PHRASE)
     start, phrase, _ = window_phrases(words)
     start = start[hit[phrase]]
@@ -185,10 +191,14 @@ def remove_repeats(documents: DataFrame, identifier: str = "doc_id", text: str =
     spark = documents.sparkSession
     ship_package(spark)
     work_dir(spark)  # checkpoints below
-    # Rows that share an id are told apart by a hash of their content.
-    number = F.col(identifier).cast("long")
-    texts = documents.select(number.alias("id"), F.col(text).alias("text"), F.xxhash64(number, text).alias("content")).where("id is not null and text is not null")
-    copies = texts.select("id", "content", F.md5("text").alias("digest"), F.octet_length("text").alias("size")).checkpoint()
+    number, hashed = F.col(identifier).cast("long"), F.xxhash64(F.lit(1), text)
+    texts = documents.select(number.alias("id"), F.col(text).alias("text"), hashed.alias("hash")).where("id is not null and text is not null")
+    copies = texts.select("id", "hash", F.md5("text").alias("digest"), F.octet_length("text").alias("size")).checkpoint()
+    # Rows that share an id, but not their text, are told apart by its hash.
+    shared = copies.groupBy("id").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high").select("id", F.lit(True).alias("several")).checkpoint()
+    content = F.when(F.col("several"), F.col("hash")).otherwise(0).alias("content")
+    texts = texts.join(if_small(shared), "id", "left").select("id", "text", content)
+    copies = copies.join(if_small(shared), "id", "left").select("id", content, "digest", "size")
     first = copies.groupBy("digest").agg(F.min("id").alias("first"))
     copied = copies.join(first, "digest").where("id > first").select("id", "content").distinct().checkpoint()
     shards = 1 + (copies.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES
@@ -204,7 +214,7 @@ def remove_repeats(documents: DataFrame, identifier: str = "doc_id", text: str =
     removed = later_windows(found).unionByName(copied.select("id", "content", everything.alias("spans"))).toDF(ids, contents, spans).checkpoint()
     numbers = removed.agg(F.sum(F.size(spans))).first()[0] or 0
     removed = F.broadcast(removed) if numbers <= 4 * BROADCAST_ROWS else removed
-    joined = documents.join(removed, (number == F.col(ids)) & (F.xxhash64(number, text) == F.col(contents)), "left")
+    joined = documents.join(removed, (number == F.col(ids)) & ((F.col(contents) == 0) | (hashed == F.col(contents))), "left")
 
     def prepare():
         def find(column: pa.Array, spans: pa.Array) -> list[pa.Array]:
