@@ -1,11 +1,11 @@
-"""Connected components over an edge table, as repeated joins and aggregations.
+"""Connected components over an edge table, by contracting the graph.
 
-Every node starts labelled with itself. Each round takes, per node, the smallest
-label among itself and its neighbours, then jumps each label to its own label
-(pointer jumping), which halves path lengths and bounds the rounds by the log of the
-component diameter in practice. The loop stops when no label changes. Each round's
-labels are checkpointed to the session's checkpoint folder, so lineage stays short
-and a lost executor recomputes at most one round.
+Each round, every node with edges points at the smallest of itself and its neighbours.
+Pointers are followed, twice as far each time, until all end at nodes that point at
+themselves. Nodes with one end become one, and only edges between different nodes remain. At least
+half of the nodes with edges go in a round, so the rounds are few and each reads less than the one before. What a round leaves is
+checkpointed to the session's checkpoint folder, so lineage stays short and a lost
+executor recomputes at most one round.
 
 Labels are the smallest node (by the node type's order) of each component, so the
 result does not depend on input order or partitioning.
@@ -19,30 +19,30 @@ from pyspark.sql import functions as F
 from costlake.session import work_dir
 
 
+def _followed(moves: DataFrame) -> DataFrame:
+    """``moves(src, to)`` with every pointer at the end of its chain."""
+    while True:
+        ahead = moves.select(F.col("src").alias("to"), F.col("to").alias("next"))
+        moves = moves.join(ahead, "to").select("src", F.col("next").alias("to"), (F.col("next") != F.col("to")).alias("moved"))
+        moves = moves.checkpoint(eager=True)
+        if moves.where("moved").isEmpty():
+            return moves.select("src", "to")
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)``, ``edges(src, dst)`` -> ``(node, component)``; isolated nodes
     are their own component. Edges are taken as undirected."""
     work_dir(nodes.sparkSession)
-    edges = edges.select("src", "dst").checkpoint(eager=True)  # read twice below
-    und = (edges.select("src", "dst")
-           .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .where(F.col("src") != F.col("dst")).distinct())
-    und = und.checkpoint(eager=True)
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    while True:
-        # Smallest label among each node's neighbours.
-        via = (und.join(labels.withColumnRenamed("node", "src"), "src")
-               .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nlabel")))
-        step = (labels.join(via, "node", "left")
-                .select("node", F.least("label", F.coalesce("nlabel", "label")).alias("label")))
-        # Pointer jumping: a node takes the label of its label.
-        jump = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        jump = jump.checkpoint(eager=True)
-        changed = (jump.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jump
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    edges = edges.select("src", "dst").where(F.col("src") != F.col("dst")).select(
+        F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("e"))
+    edges = edges.select("e.src", "e.dst").distinct().checkpoint(eager=True)
+    labels = nodes.select("node").distinct().withColumn("component", F.col("node"))
+    while not edges.isEmpty():
+        moves = edges.groupBy("src").agg(F.min("dst").alias("to")).select("src", F.least("src", "to").alias("to"))
+        moves = _followed(moves.checkpoint(eager=True))
+        labels = labels.join(moves.select(F.col("src").alias("component"), "to"), "component", "left").select(
+            "node", F.coalesce("to", "component").alias("component"))
+        edges = (edges.join(moves, "src").select(F.col("to").alias("from"), F.col("dst").alias("src"))
+                 .join(moves, "src").select(F.col("from").alias("src"), F.col("to").alias("dst"))
+                 .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True))
+    return labels.checkpoint(eager=True)
