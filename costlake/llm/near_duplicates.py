@@ -258,7 +258,7 @@ def links_in_buckets(members: DataFrame, texts: DataFrame, rare: np.ndarray, sim
 
 def linked_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` of what ``links`` (``src``, ``dst``) connect; nodes without a link take no part."""
-    return connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), links).checkpoint()
+    return connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), links)
 
 
 def weighted_jaccard(pairs: DataFrame, texts: DataFrame, rare: np.ndarray, identifier: str, text: str) -> DataFrame:

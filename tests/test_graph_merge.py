@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from costlake.operators import graph
 from costlake.operators.graph import connected_components
 from costlake.operators.merge import insert_if_absent, upsert
 
@@ -38,6 +40,18 @@ def test_components_equal_union_find(spark):
     assert {r.node: r.component for r in got.collect()} == want
 
 
+@pytest.mark.parametrize("edges", [1 << 20, 100])
+def test_a_long_chain_is_one_component(spark, monkeypatch, edges):
+    monkeypatch.setattr(graph, "EDGES", edges)
+    chain = spark.createDataFrame([(i, i + 1) for i in range(3000)], "src bigint, dst bigint")
+    steps, checkpoint = [], type(chain).checkpoint
+    monkeypatch.setattr(type(chain), "checkpoint", lambda df, eager=True: steps.append(1) or checkpoint(df, eager))
+    got = connected_components(spark.range(3002).select(F.col("id").alias("node")), chain)
+    assert got.groupBy("component").count().orderBy("component").collect() == [(0, 3001), (3001, 1)]
+    if edges > 3000:  # settled before the first round, so the driver plans few steps
+        assert len(steps) <= 5
+
+
 def test_insert_if_absent_replay_adds_nothing(spark):
     store = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "id bigint, k string, v string")
     batch = spark.createDataFrame([("a", "new", 1), ("c", "z", 2), ("c", "later", 3), (None, "loose", 4)],
