@@ -1,7 +1,9 @@
 """Connected components over an edge table, by contracting the graph.
 
 First, each task replaces its edges, some at a time, by one from each node to the smallest node that they connect
-it to. This settles a small graph and takes most edges out of a large one. Then, each round, every node with edges points at the smallest of itself and its neighbours.
+it to. This settles a small graph and takes most edges out of a large one.
+
+Then, each round, every node with edges points at the smallest of itself and its neighbours.
 Pointers are followed, twice as far each time, until all end at nodes that point at
 themselves. Nodes with one end become one, and only edges between different nodes remain. At least
 half of the nodes with edges go in a round, so the rounds are few and each reads less than the one before. What a round leaves is
