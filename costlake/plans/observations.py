@@ -239,9 +239,14 @@ def join_codelist(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grid_observations(files: DataFrame) -> DataFrame:
-    """Union of the price-layout and generic observations of ``files``."""
-    pruned = G.prune_empty(FS.read_grids(files))
-    prices = G.price_observations(pruned)
+    """Union of the price-layout and generic observations of ``files``.
+
+    Every step looks at the grids again, several of them more than once. The pruned grids and the priced rows are
+    written once, so that no task decodes, sorts and joins the same files for each of these steps.
+    """
+    spark = files.sparkSession
+    pruned = write_snapshot(G.prune_empty(FS.read_grids(files)), snapshot_path(spark, "grids/pruned"))
+    prices = write_snapshot(G.price_observations(pruned), snapshot_path(spark, "grids/prices"))
     generic = G.generic_observations(pruned, prices)
     return prices.select(*OBS_COLUMNS).unionByName(generic.select(*OBS_COLUMNS))
 

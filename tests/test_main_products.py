@@ -65,6 +65,21 @@ def test_a_price_list_is_read_by_its_own_layout(spark):
     assert {r.file_id for r in grids.generic_observations(pruned, rows).select("file_id").collect()} == {"wages"}
 
 
+def test_grids_are_prepared_once_for_all_their_steps(spark):
+    # Made-up files: one landed twice, a damaged one, an empty one, and one without an id.
+    lines = {name: "\n".join(",".join('"' + (c or "") + '"' for c in row) for row in rows).encode() for name, rows in (("wages", WAGES), ("prices", PRICES))}
+    files = spark.createDataFrame([(1, "/landed/wages.csv", lines["wages"]), (1, "/landed/wages.csv", lines["wages"]), (2, "/landed/prices.csv", lines["prices"]),
+                                   (3, "/landed/broken.xlsx", b"PK"), (4, "/landed/empty.csv", b""), (None, "/landed/wages.csv", lines["wages"])],
+                                  "file_id long, path string, content binary")
+    found = observations.grid_observations(files)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" not in plan  # no step decodes the files again
+    assert "Window" not in plan  # or numbers their rows again
+    assert rows_of(found.select("period", "indicator", "value", "source_file")) == {
+        ("2024-01", "Carpenter", 1200.0, "wages.csv"): 2, ("2024-01", "Mason (%)", 30.0, "wages.csv"): 2, ("2024-02", "Mason (%)", 31.5, "wages.csv"): 2,
+        ("2024-01", "Sand", 1000.5, "prices.csv"): 1, ("2024-01", "Glass", 7.0, "prices.csv"): 1}
+
+
 def test_prices_of_a_month_and_their_changes(spark):
     rows = spark.createDataFrame([("2024-01", "Sand", "t", "a.csv", 10.0), ("2024-01", "Sand", "t", "b.csv", 8.0), ("2024-01", "Glass", None, "a.csv", 7.0),
                                   ("2024-03", "Sand", "t", "a.csv", 12.0)], "period string, indicator string, unit string, source_file string, value double")
