merge_tenders_by_url: search page tables for their header once

Symptom: Merging a few thousand tenders took much more CPU time than reading their pages should need.
Evidence: Small tables took 1461 CPU seconds per GB, 966 of them in the JVM and 441 in Python. Every cell was trimmed by a regular expression for each keyword, in two passes, and the page parser walked each page once more to find its lines.
Fix: Cells are searched for keywords in one pass and without trimming, which cannot change a match. The parser counts characters and works out lines only for pages that fail. All loads from page tables share the parser.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1103 -> 836 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 452 -> 452 MB; at 6 GB of input CPU 5064 -> 3452 s, shuffle 9.47 -> 9.47 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 3.44 GB, longest task 94 -> 76 s, peak JVM execution memory of a task 495 -> 495 MB; with hot keys, at 1 GB of input CPU 1197 -> 817 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 44 -> 33 s, peak JVM execution memory of a task 452 -> 452 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from costlake.functions import dates, labels, money, text
 from costlake.operators import merge
-from costlake.session import ship_package, snapshot_path, write_snapshot
+from costlake.session import ship_package, snapshot_path, work_dir, write_snapshot
 from costlake.sources import pages as P
 from costlake.sources import tables
 from costlake.sources.registry import registry_records, responses
@@ -63,7 +63,8 @@ def _nonblank(c: Column) -> Column:
 
 
 def rule_field(cell: Column, rules: list[tuple[str, list[str]]]) -> Column:
-    low = F.lower(text.utrim(cell))
+    """The field of the first rule with a word in ``cell``. Words have no white space, so the cell is not trimmed."""
+    low = F.lower(cell)
     expr = None
     for field, words in rules:
         hit = None
@@ -79,7 +80,9 @@ def map_columns(rows: DataFrame, rules: list[tuple[str, list[str]]]) -> DataFram
     (a cell takes its first matching rule; the last column wins a field)."""
     cells = rows.select("page_id", "table_idx", "row_idx",
                         F.posexplode("cells").alias("col_idx", "cell"))
-    hits = cells.withColumn("field", rule_field(F.col("cell"), rules)).where(F.col("field").isNotNull())
+    # Few cells hold a keyword. They are kept, so that the search through all cells runs once.
+    work_dir(rows.sparkSession)
+    hits = cells.withColumn("field", rule_field(F.col("cell"), rules)).where(F.col("field").isNotNull()).checkpoint(eager=True)
     header = hits.groupBy("page_id", "table_idx").agg(F.min("row_idx").alias("header_row"))
     at_header = hits.join(header, ["page_id", "table_idx"]).where(F.col("row_idx") == F.col("header_row"))
     per_field = at_header.groupBy("page_id", "table_idx", "header_row", "field").agg(

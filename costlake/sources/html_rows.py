@@ -17,10 +17,7 @@ class _RowParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.source = source
         self.sep = sep
-        self.line_starts = [0]
-        for i, ch in enumerate(source):
-            if ch == "\n":
-                self.line_starts.append(i + 1)
+        self.place = 0                     # characters read so far
         self.tables: list[int] = []       # stack of open table indexes
         self.table_rows: dict[int, int] = {}
         self.n_tables = 0
@@ -29,9 +26,15 @@ class _RowParser(HTMLParser):
         self.cell = None                   # list of text pieces of the open cell
         self.outer = []                    # (row, cell, open tables) around nested tables
 
-    def _offset(self) -> int:
-        line, col = self.getpos()
-        return self.line_starts[line - 1] + col
+    def updatepos(self, i, j):
+        """Count characters only. Rows are cut out by their place, and lines matter once a page fails."""
+        if i < j:
+            self.place += j - i
+        return j
+
+    def getpos(self):
+        """Line, from 1, and column, from 0."""
+        return self.source.count("\n", 0, self.place) + 1, self.place - self.source.rfind("\n", 0, self.place) - 1
 
     def _close_cell(self):
         if self.row is not None and self.cell is not None:
@@ -48,11 +51,11 @@ class _RowParser(HTMLParser):
 
     def parse_marked_section(self, i, report=1):
         """Skip a section such as ``<![if ...]>``; one without a known name ends at the next '>', as in browsers."""
-        place = self.getpos()
+        place = self.place
         try:
             return super().parse_marked_section(i, report)
         except AssertionError:
-            self.lineno, self.offset = place
+            self.place = place
             return self.parse_bogus_comment(i)
 
     def handle_starttag(self, tag, attrs):
@@ -61,12 +64,12 @@ class _RowParser(HTMLParser):
             if self.cell is not None:
                 self.outer.append((self.row, self.cell, len(self.tables)))
                 self.row = self.cell = None
-            self._close_row(self._offset())
+            self._close_row(self.place)
             self.tables.append(self.n_tables)
             self.table_rows[self.n_tables] = 0
             self.n_tables += 1
         elif tag == "tr":
-            self._close_row(self._offset())
+            self._close_row(self.place)
             if not self.tables:
                 # A row outside any table opens an implicit one.
                 self.tables.append(self.n_tables)
@@ -74,7 +77,7 @@ class _RowParser(HTMLParser):
                 self.n_tables += 1
             t = self.tables[-1]
             self.row = {"table": t, "idx": self.table_rows[t], "cells": [], "href": None,
-                        "start": self._offset()}
+                        "start": self.place}
             self.table_rows[t] += 1
         elif tag in ("td", "th"):
             if self.row is not None:
@@ -91,10 +94,10 @@ class _RowParser(HTMLParser):
         if tag in ("td", "th"):
             self._close_cell()
         elif tag == "tr":
-            end = self.source.find(">", self._offset())
+            end = self.source.find(">", self.place)
             self._close_row(end + 1 if end >= 0 else len(self.source))
         elif tag == "table":
-            self._close_row(self._offset())
+            self._close_row(self.place)
             if self.tables:
                 self.tables.pop()
             if self.outer and self.outer[-1][2] == len(self.tables):

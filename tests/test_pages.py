@@ -107,6 +107,16 @@ def test_pages_that_fail_are_rejected_with_a_reason(spark, monkeypatch):
     assert [(r.page_id, r.url, "TypeError" in r.reason) for r in rejects] == [(1, "https://p.example.org/broken", True)]
 
 
+def test_header_of_a_table_is_found_in_one_pass(spark):
+    # Made-up rows: a row without a keyword, a field named twice, keywords below the header, a page landed twice, and none with an id.
+    table = [["Notice", None], ["\xa0Reference ", "Title", "Ref", "Closing"], ["T/1", "Title deeds", "x", "Issue"]]
+    rows = spark.createDataFrame([(page, 0, i, cells) for page in (1, 1, None) for i, cells in enumerate(table)] + [(2, 0, 0, ["a", ""]), (3, 1, 0, []), (3, 2, 4, None)],
+                                 "page_id long, table_idx int, row_idx int, cells array<string>")
+    found = procurement.map_columns(rows, procurement.TENDER_RULES)
+    assert [tuple(r) for r in found.collect()] == [(1, 0, 1, {"tender_ref": 2, "title_en": 1, "closing_date": 3})]
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()  # the cells are not searched again
+
+
 def test_awards_with_a_page_of_their_own_are_refreshed(spark):
     listing = ("<table><tr><th>Contract</th><th>Title</th><th>Date</th></tr>"
                "<tr><td><a href='https://c.example.org/1'>Contract No.: CV/1</a></td><td>Road</td><td>7-Mar-25</td></tr>"
