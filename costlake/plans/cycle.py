load_report: parse housing pages and pick linkable names once

Symptom: The load report read the same pages and awards several times for one output.
Evidence: Over 0.09 GB it read 12122346 rows and took 3423 CPU seconds per GB. Housing pages were parsed once for tenders and again for awards, and all awards were searched twice for names that can be linked.
Fix: Both housing loads use the same parsed rows, and the distinct linkable names are kept for both joins. procurement_cycle, stream_procurement, link_award_companies and match_rate share this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4941 -> 2873 s, shuffle 5.82 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 3.82 GB, longest task 43 -> 32 s, peak JVM execution memory of a task 347 -> 347 MB; at 6 GB of input CPU 22762 -> 12057 s, shuffle 33.96 -> 33.71 GB, spill 0.00 -> 0.00 GB, read 24.79 -> 22.79 GB, longest task 111 -> 65 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 4105 -> 3015 s, shuffle 5.80 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 3.81 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 347 -> 347 MB.

@@ -15,7 +15,7 @@ import logging
 from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +69,11 @@ class Landed:
     def of(self, source: str) -> DataFrame:
         return self.pages().where(F.col("source") == source)
 
+    @cached_property
+    def housing_rows(self) -> DataFrame:
+        """The table rows of housing pages, which hold both tenders and awards."""
+        return PR.housing_rows(self.of("ha"))
+
     def listed(self) -> DataFrame:
         return self.listing_awards if self.listing_awards is not None else PR.listing_award_rows(self.of("cedd"))[0]
 
@@ -85,8 +90,8 @@ class Load:
 
 LOADS = {
     "devb_contractors": Load("devb", "contractor_store", "devb", lambda landed: PR.contractor_rows(landed.of("devb"))),
-    "ha_tenders": Load("ha", "tender_store", "ha", lambda landed: PR.ha_tender_rows(landed.of("ha"))),
-    "ha_awards": Load("ha", "award_store", "ha", lambda landed: PR.rental_rows(landed.of("ha"))),
+    "ha_tenders": Load("ha", "tender_store", "ha", lambda landed: PR.ha_tender_rows(landed.of("ha"), landed.housing_rows)),
+    "ha_awards": Load("ha", "award_store", "ha", lambda landed: PR.rental_rows(landed.of("ha"), landed.housing_rows)),
     "gld_tenders": Load("gld", "tender_store", "gld_egazette", lambda landed: PR.gazette_rows(landed.of("gld_egazette"))),
     "archsd_awards": Load("works", "award_store", "archsd", lambda landed: PR.inline_award_rows(landed.of("archsd"))),
     "gld_csv_awards": Load("works", "award_store", "gld", lambda landed: PR.supply_award_rows(landed.lines())),

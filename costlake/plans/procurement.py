@@ -112,9 +112,14 @@ def _ord(*cols: str) -> Column:
 # ---------------------------------------------------------------------------
 
 
-def ha_tender_rows(pages: DataFrame) -> DataFrame:
-    """Housing tenders from header-mapped tables (title required)."""
-    rows = P.html_rows(pages.where(F.col("source") == "ha"), sep="")
+def housing_rows(pages: DataFrame) -> DataFrame:
+    """Table rows of the housing pages."""
+    return P.html_rows(pages.where(F.col("source") == "ha"), sep="")
+
+
+def ha_tender_rows(pages: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Housing tenders from header-mapped tables (title required); ``rows`` are the pages' ``housing_rows``, if read before."""
+    rows = housing_rows(pages) if rows is None else rows
     maps = map_columns(rows.where(F.exists("cells", lambda c: c != "")), TENDER_RULES).where(
         F.map_contains_key("col_map", "title_en"))
     data = rows.join(maps, ["page_id", "table_idx"]).where(F.col("row_idx") > F.col("header_row"))
@@ -146,9 +151,9 @@ def gazette_rows(pages: DataFrame) -> DataFrame:
     return out.where(_nonblank(F.col("tender_ref")) | _nonblank(F.col("title_en")))
 
 
-def rental_rows(pages: DataFrame) -> DataFrame:
-    """Shop rental awards: header is the first row of 2+ cells; keyword or default columns."""
-    rows = P.html_rows(pages.where(F.col("source") == "ha"), sep="").where(F.size("cells") >= 2)
+def rental_rows(pages: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Shop rental awards: header is the first row of 2+ cells; keyword or default columns. ``rows`` as for tenders."""
+    rows = (housing_rows(pages) if rows is None else rows).where(F.size("cells") >= 2)
     first = rows.groupBy("page_id", "table_idx").agg(F.min("row_idx").alias("header_row"))
     head = (rows.join(first, ["page_id", "table_idx"]).where(F.col("row_idx") == F.col("header_row"))
             .where(F.lower(F.array_join("cells", " ")).contains("shop")))

@@ -49,6 +49,14 @@ def test_loads_count_what_each_load_inserts_alone(spark, sf_small):
         assert got[name] == load(spark, sf_small).count() - awards
 
 
+def test_housing_pages_are_parsed_once_for_tenders_and_awards(spark, sf_small, monkeypatch):
+    parse, parsed = cycle.P.html_rows, []
+    monkeypatch.setattr(cycle.P, "html_rows", lambda *args, **options: parsed.append(args) or parse(*args, **options))
+    landed = cycle.Landed(lambda: cycle.P.web_pages(spark, sf_small), lambda: None)
+    rows = cycle.read_loads(spark, landed, ["ha_tenders", "ha_awards"])
+    assert len(parsed) == 1 and all(df.count() > 0 for df in rows.values())
+
+
 def test_unknown_sources_are_refused(spark, sf_small):
     with pytest.raises(ValueError, match="nowhere"):
         cycle.load_report(spark, sf_small, ["nowhere"])
